@@ -31,7 +31,7 @@ TOPIC_SCHEMA = "public"
 # Raw layer files are rotated after this many records, as the landing connector does.
 RAW_MAX_RECORDS_PER_FILE = 500
 
-CHANGE_ORDER = [F.col("ts_ms"), F.col("source.lsn")]
+CHANGE_ORDER = ["ts_ms", "source.lsn"]
 
 
 def topic_name(table: str, prefix: str = TOPIC_PREFIX, schema: str = TOPIC_SCHEMA) -> str:
@@ -97,19 +97,17 @@ def land_raw(records: DataFrame, raw_path: str, max_records_per_file: int = RAW_
     )
 
 
-# Layout of the raw layer as read back: the text line plus the two folder keys.
-LANDED = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-    ]
-)
-
-
 def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw layer read back: topic, partition and the JSON text of every landed record."""
-    return files.read_partitioned(spark, raw_path, "text", LANDED).select("topic", "partition", "value")
+    """The raw layer read back: topic, partition and the JSON text of every landed record.
+
+    ``topic`` and ``partition`` come from the folder names.
+    """
+    landed = files.read_text(spark, raw_path)
+    return landed.select(
+        F.col("topic").cast("string").alias("topic"),
+        F.col("partition").cast("int").alias("partition"),
+        "value",
+    )
 
 
 # ---------------------------------------------------------------- staging
