@@ -77,6 +77,9 @@ class LakeLayout:
     def processing(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/processing/{table}"
 
+    def report(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/reports/{name}"
+
 
 # ---------------------------------------------------------------- landing
 

@@ -79,8 +79,8 @@ def run_lake(
 ) -> DataFrame:
     """Stage and transform every table, check them all with one gate, then export every dimension.
 
-    The gate collects one small report for all tables; if any rule fails, every failure is raised
-    in one ``QualityGateError`` and no table is exported.
+    The gate writes one small report for all tables under ``reports/quality`` and then reads it;
+    if any rule fails, every failure is raised in one ``QualityGateError`` and no table is exported.
     """
     session.use_utc(spark)
     for spec, _ in specs:
@@ -90,6 +90,8 @@ def run_lake(
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
+    files.write_parquet(report, layout.report("quality"))
+    report = files.read_parquet(spark, layout.report("quality"))
     quality.enforce(report)
     for spec, table_name in specs:
         export_table(spark, layout, spec, url, props, table_name)
