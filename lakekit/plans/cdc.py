@@ -33,6 +33,9 @@ RAW_MAX_RECORDS_PER_FILE = 500
 
 CHANGE_ORDER = ["ts_ms", "source.lsn"]
 
+# Top-level fields of a change envelope, in the order the staging layer lists them first.
+ENVELOPE_FIELDS = ("before", "after", "source", "op", "ts_ms")
+
 
 def topic_name(table: str, prefix: str = TOPIC_PREFIX, schema: str = TOPIC_SCHEMA) -> str:
     """The change topic of a database table."""
@@ -130,7 +133,9 @@ def stage(spark: SparkSession, raw_topic_path: str, row_schema: T.StructType, sa
         if image not in [f.name for f in typed]:
             typed.append(T.StructField(image, row_schema))
     staged = spark.read.schema(T.StructType(typed)).json(raw_topic_path)
-    return staged.select(*[f.name for f in typed])
+    names = [f.name for f in typed]
+    leading = [n for n in ENVELOPE_FIELDS if n in names]
+    return staged.select(*leading, *[n for n in names if n not in leading])
 
 
 def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
