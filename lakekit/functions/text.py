@@ -43,9 +43,17 @@ def regex_capture(c: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(_col(c), pattern, group), F.lit(""))
 
 
-def whitespace_tokens(c: Column | str) -> Column:
-    """The line split on runs of whitespace, ignoring leading and trailing whitespace."""
-    return F.split(F.regexp_replace(_col(c), r"^\s+|\s+$", ""), r"\s+")
+# Characters Java regular expressions treat as whitespace (``\s``).
+WHITESPACE = " \t\n\x0b\f\r"
+
+
+def whitespace_tokens(c: Column | str, limit: int = -1) -> Column:
+    """The line split on runs of whitespace, ignoring leading and trailing whitespace.
+
+    With ``limit`` > 0 at most that many tokens are made, the last holding the rest of the line,
+    which spares splitting long free text when only the first tokens are used.
+    """
+    return F.split(F.btrim(_col(c), F.lit(WHITESPACE)), r"\s+", limit)
 
 
 def token_value(tokens: Column, position: int) -> Column:

@@ -3,7 +3,8 @@
 The folder is an unbounded table of lines: each new file's lines are appended once, files are
 tracked by name in the checkpoint, and a file rewritten under a name already read is not read
 again. Parsing is the batch parser, so both paths give the same fields. The static side of the
-enrichment is re-read for each micro-batch, so new orders become visible without a restart.
+enrichment is evaluated again for each micro-batch; ``freeze_lookup`` writes it once so that each
+batch only scans it.
 """
 
 from __future__ import annotations
@@ -30,10 +31,23 @@ def parsed_log_stream(lines: DataFrame) -> DataFrame:
     return logs.parse_order_log(lines, keep=())
 
 
+def freeze_lookup(spark: SparkSession, lookup: DataFrame, path: str) -> DataFrame:
+    """Write the static side once as Parquet under ``path`` and return it read back.
+
+    A stream-static join re-evaluates its static side for every micro-batch; freezing it turns that
+    into a plain scan instead of re-running the deduplication and joins that built it. Freeze again
+    (to a new path) and restart the query to pick up newer orders.
+    """
+    lookup.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def enrich_with_lookup(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join each streamed line to a static per-order lookup; unknown orders keep NULL attributes.
 
     A stream-static join holds no state: each micro-batch is joined to the lookup as it is then.
+    The planner broadcasts the lookup when its estimated size is under the broadcast threshold and
+    otherwise shuffles both sides on ``order_id``.
     """
     return parsed.join(lookup, "order_id", "left")
 
