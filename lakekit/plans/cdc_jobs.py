@@ -36,6 +36,8 @@ def warehouse_target(spark: SparkSession, folder: str) -> tuple[str, dict]:
             props[k] = v
     if url:
         return url, props
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {WAREHOUSE_CONF}.url: an embedded database is only reachable in local mode")
     local = folder.removeprefix("file:")
     return warehouse.derby_url(local), {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -150,7 +152,7 @@ def customer_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     stage_table(spark, layout, cdc.CUSTOMERS)
     transform_table(spark, layout, cdc.CUSTOMERS)
     export_table(spark, layout, cdc.CUSTOMERS, url, props, CUSTOMER_TABLE)
-    return warehouse.read_table(spark, url, CUSTOMER_TABLE, props)
+    return warehouse.read_table(spark, url, CUSTOMER_TABLE, props, partition_column=cdc.CUSTOMERS.key_name)
 
 
 def customers_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +175,7 @@ def products_cdc_dimension(spark: SparkSession, root: str) -> DataFrame:
     stage_table(spark, layout, cdc.PRODUCTS)
     transform_table(spark, layout, cdc.PRODUCTS)
     export_table(spark, layout, cdc.PRODUCTS, url, props, PRODUCT_TABLE)
-    return warehouse.read_table(spark, url, PRODUCT_TABLE, props)
+    return warehouse.read_table(spark, url, PRODUCT_TABLE, props, partition_column=cdc.PRODUCTS.key_name)
 
 
 def multi_table_quality_gate(spark: SparkSession, root: str) -> DataFrame:

@@ -84,3 +84,16 @@ def test_warehouse_replace_is_whole(spark, scratch):
     back = warehouse.read_table(spark, url, "dim", props)
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(first.collect(), key=lambda r: r.id)
     assert back.where("s = 'ã'").count() == 1
+
+
+def test_warehouse_partitioned_read(spark, scratch):
+    url = warehouse.derby_url(f"{scratch}/wh")
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = spark.range(1, 1001).selectExpr("id AS customer_id", "cast(id % 7 AS string) AS s")
+    warehouse.replace_table(df, url, "dim", props)
+    back = warehouse.read_table(spark, url, "dim", props, partition_column="customer_id", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(back.collect()) == sorted(df.collect())
+    empty = spark.range(0).selectExpr("id AS customer_id")
+    warehouse.replace_table(empty, url, "dim0", props)
+    assert warehouse.read_table(spark, url, "dim0", props, partition_column="customer_id").count() == 0

@@ -78,3 +78,27 @@ def test_repartitioning_input_changes_nothing(spark, root):
     a = shop.sales_by(shop.enrich_orders(purchases, shoppers, products), "region").collect()
     b = shop.sales_by(shop.enrich_orders(purchases.repartition(13), shoppers.repartition(3), products.repartition(5)), "region").collect()
     assert a == b
+
+
+def test_sql_join_equals_dataframe_join(spark, root):
+    by_sql = shop_jobs.enrich_orders_sql(spark, root)
+    by_df = shop_jobs.enrich_orders(spark, root).select(*by_sql.columns)
+    assert sorted(by_sql.collect()) == sorted(by_df.collect())
+    rows = by_sql.collect()
+    assert [r.order_id for r in rows] == sorted(r.order_id for r in rows)
+
+
+def test_top_k_takes_ordered_without_full_sort(spark, root):
+    text = formatted(shop_jobs.top_k(spark, root))
+    assert "TakeOrderedAndProject" in text
+
+
+def test_partition_filter_prunes_folders(spark, root, scratch):
+    from lakekit.plans import io_jobs
+    from lakekit.sources import files
+
+    products = spark.read.parquet(f"{root}/products.parquet")
+    io_jobs.write_catalogue_partitioned(products, f"{scratch}/cat", "parquet")
+    back = files.read_partitioned(spark, f"{scratch}/cat", "parquet", io_jobs.PARTITIONED_CATALOGUE)
+    text = formatted(back.where(F.col("category") == "Kitchen"))
+    assert "PartitionFilters: [isnotnull(category" in text and "Kitchen" in text

@@ -95,3 +95,16 @@ def test_stream_source_filters_topics(spark, scratch):
     q.awaitTermination()
     got = sorted((r.topic, r.value) for r in spark.read.parquet(out).collect())
     assert got == [("shopdb.public.customers", None), ("shopdb.public.products", "{}")]
+
+
+def test_streamed_parse_equals_batch_parse(spark, scratch, data_dir):
+    from lakekit.plans import logs
+
+    watch, out, ck = f"{scratch}/watch", f"{scratch}/out", f"{scratch}/ck"
+    lines = spark.read.parquet(f"{data_dir}/odd/order_log.parquet").select("value")
+    lines.write.text(watch)
+    q = sinks.start_append(log_stream.parsed_log_stream(log_stream.log_line_stream(spark, watch)), out, ck, available_now=True)
+    q.awaitTermination()
+    streamed = spark.read.parquet(out).collect()
+    batch = logs.parse_order_log(lines, keep=()).collect()
+    assert sorted(map(repr, streamed)) == sorted(map(repr, batch))
