@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
-
-from lakekit.plans import cdc_jobs, io_jobs, log_jobs, shop_jobs
+from lakekit import cli
+from lakekit.plans import shop_jobs
 
 
 def library_jobs() -> dict:
-    jobs = {}
-    for module in (shop_jobs, log_jobs, cdc_jobs, io_jobs):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if not name.startswith("_") and fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) == ["spark", "root"]:
-                jobs[name] = fn
+    jobs = cli.jobs()
     jobs["shop_sales_report"] = shop_jobs.sales_by_region
     return jobs
