@@ -142,7 +142,8 @@ def join_cardinality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _order_products(spark: SparkSession, root: str):
-    purchases, products = _tables(spark, root, "purchases", "products")
+    # No time arithmetic here, so the session is left exactly as the caller configured it.
+    purchases, products = table(spark, root, "purchases"), table(spark, root, "products")
     orders = shop.distinct_orders(purchases).select("order_id", "product_id")
     listing = shop.one_listing_per_product(products).select("product_id", "category")
     return orders, listing

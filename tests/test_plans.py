@@ -20,11 +20,13 @@ def root(data_dir):
 
 
 def test_sort_merge_and_broadcast_give_same_rows_by_different_plans(spark, root):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.join.preferSortMergeJoin", "spark.sql.session.timeZone")}
     smj = shop_jobs.sort_merge_join(spark, root)
     bhj = shop_jobs.broadcast_join(spark, root)
     assert "SortMergeJoin" in formatted(smj)
     assert "BroadcastHashJoin" in formatted(bhj)
     assert sorted(smj.collect()) == sorted(bhj.collect())
+    assert before == {k: spark.conf.get(k) for k in before}
 
 
 def test_broadcast_join_falls_back_when_too_big(spark):
