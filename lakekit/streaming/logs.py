@@ -31,17 +31,25 @@ def parsed_log_stream(lines: DataFrame) -> DataFrame:
     return logs.parse_order_log(lines, keep=())
 
 
-def freeze_lookup(spark: SparkSession, lookup: DataFrame, path: str) -> DataFrame:
+def freeze_lookup(spark: SparkSession, lookup: DataFrame, path: str, refresh: bool = False) -> DataFrame:
     """Write the static side once as Parquet under ``path`` and return it read back.
 
     A stream-static join re-evaluates its static side for every micro-batch; freezing it turns that
-    into a plain scan instead of re-running the deduplication and joins that built it. Freeze again
-    (to a new path) and restart the query to pick up newer orders.
+    into a plain scan instead of re-running the deduplication and joins that built it. A restart
+    reuses the frozen copy unless ``refresh`` is set, which rebuilds it to pick up newer orders.
     """
-    lookup.write.mode("overwrite").parquet(path)
+    if refresh or not _exists(spark, path):
+        lookup.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completed Parquet write exists at ``path`` (its success marker is present)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def enrich_with_lookup(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join each streamed line to a static per-order lookup; unknown orders keep NULL attributes.
 
