@@ -43,28 +43,18 @@ def regex_capture(c: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(_col(c), pattern, group), F.lit(""))
 
 
-# Characters Java regular expressions treat as whitespace (``\s``).
-WHITESPACE = " \t\n\x0b\f\r"
+def nth_token(c: Column | str, position: int) -> Column:
+    """The 1-based ``position``-th whitespace-separated token (leading whitespace ignored); NULL if missing.
 
-
-def whitespace_tokens(c: Column | str, limit: int = -1) -> Column:
-    """The line split on runs of whitespace, ignoring leading and trailing whitespace.
-
-    With ``limit`` > 0 at most that many tokens are made, the last holding the rest of the line,
-    which spares splitting long free text when only the first tokens are used.
+    One anchored regular expression, compiled once per query rather than a split per row.
     """
-    return F.split(F.btrim(_col(c), F.lit(WHITESPACE)), r"\s+", limit)
-
-
-def token_value(tokens: Column, position: int) -> Column:
-    """Text after the first ``=`` of the 1-based ``position``-th token; NULL if missing or empty."""
-    tok = F.get(tokens, position - 1)
-    return F.nullif(F.regexp_extract(tok, r"^[^=]*=(.*)$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(_col(c), r"^\s*(?:\S+\s+){%d}(\S+)" % (position - 1), 1), F.lit(""))
 
 
-def token_at(tokens: Column, position: int) -> Column:
-    """The 1-based ``position``-th token, NULL when missing or empty."""
-    return F.nullif(F.get(tokens, position - 1), F.lit(""))
+def nth_token_value(c: Column | str, position: int) -> Column:
+    """Text after the first ``=`` of the ``position``-th token; NULL if the token is missing, has no
+    ``=``, or nothing follows it."""
+    return F.nullif(F.regexp_extract(_col(c), r"^\s*(?:\S+\s+){%d}[^=\s]*=(\S*)" % (position - 1), 1), F.lit(""))
 
 
 def name_with_city(name: Column | str, city: Column | str, sep: str = " - ") -> Column:

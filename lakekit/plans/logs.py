@@ -46,11 +46,10 @@ def token_parse(lines: DataFrame) -> DataFrame:
 
     Tabs and padding do not break this parse; ``order_id=N/A`` gives the text ``N/A``.
     """
-    tokens = text.whitespace_tokens("value", limit=6)
     return lines.select(
-        text.token_at(tokens, 3).alias("level"),
-        text.token_value(tokens, 4).alias("order_id"),
-        text.token_value(tokens, 5).alias("event"),
+        text.nth_token("value", 3).alias("level"),
+        text.nth_token_value("value", 4).alias("order_id"),
+        text.nth_token_value("value", 5).alias("event"),
     )
 
 

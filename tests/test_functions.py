@@ -78,7 +78,6 @@ def test_money_sum_is_exact(spark):
 
 
 def test_tokens(spark):
-    df = spark.createDataFrame([("  a b\tc  k=v   e=",), ("",), ("x",)], "v string")
-    toks = text.whitespace_tokens("v")
-    got = [tuple(r) for r in df.select(text.token_at(toks, 3), text.token_value(toks, 4), text.token_value(toks, 5)).collect()]
-    assert got == [("c", "v", None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame([("  a b\tc  k=v   e=",), ("",), ("x",), (None,), ("a b c d==x",)], "v string")
+    got = [tuple(r) for r in df.select(text.nth_token("v", 3), text.nth_token_value("v", 4), text.nth_token_value("v", 5)).collect()]
+    assert got == [("c", "v", None), (None, None, None), (None, None, None), (None, None, None), ("c", "=x", None)]
