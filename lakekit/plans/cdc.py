@@ -31,8 +31,6 @@ TOPIC_SCHEMA = "public"
 # Raw layer files are rotated after this many records, as the landing connector does.
 RAW_MAX_RECORDS_PER_FILE = 500
 
-CHANGE_ORDER = ["ts_ms", "source.lsn"]
-
 # Top-level fields of a change envelope, in the order the staging layer lists them first.
 ENVELOPE_FIELDS = ("before", "after", "source", "op", "ts_ms")
 
@@ -167,13 +165,21 @@ def snapshot(changes: DataFrame, spec: TableSpec, deletes: str = "apply") -> Dat
         keyed = changes.where(F.col("after").isNotNull()).withColumn("__key", F.col("after.id"))
     else:
         raise ValueError("deletes must be 'apply' or 'ignore'")
-    latest = dedupe.last_per_key(keyed.select("__key", "after", "op", "ts_ms", "source"), ["__key"], CHANGE_ORDER, keep=["after", "op", "ts_ms"])
+    # Only the fields the snapshot keeps travel through the shuffle.
+    slim = keyed.select(
+        "__key",
+        "ts_ms",
+        F.col("source.lsn").alias("__lsn"),
+        F.col("op").alias("last_op"),
+        *[F.col(f"after.{f}").alias(f) for f in spec.row_fields],
+    )
+    latest = dedupe.last_per_key(slim, ["__key"], ["ts_ms", "__lsn"], keep=[*spec.row_fields, "last_op", "ts_ms"])
     if deletes == "apply":
-        latest = latest.where(~F.col("op").eqNullSafe("d"))
+        latest = latest.where(~F.col("last_op").eqNullSafe("d"))
     return latest.select(
         F.col("__key").alias("id"),
-        *[F.col(f"after.{f}").alias(f) for f in spec.row_fields],
-        F.col("op").alias("last_op"),
+        *spec.row_fields,
+        "last_op",
         F.col("ts_ms").alias("updated_at_ms"),
     )
 
