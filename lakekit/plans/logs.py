@@ -76,3 +76,38 @@ def events_with_order(parsed: DataFrame, orders: DataFrame, level: str, attribut
     """
     lines = parsed.where((F.col("level") == level) & F.col("order_id").isNotNull()).select("order_id", "event")
     return lines.join(orders.select("order_id", attribute), "order_id", "inner")
+
+
+# Outcome of an order's lifecycle, by the first of these events it has (in this order of precedence).
+OUTCOME_EVENTS = [
+    ("DELIVERED", "delivered"),
+    ("PAYMENT_DECLINED", "payment_declined"),
+    ("OUT_OF_STOCK", "out_of_stock"),
+    ("CANCELLED", "cancelled"),
+]
+OPEN_OUTCOME = "open"
+
+
+def order_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per order id seen in the log, the outcome of its lifecycle: delivered if any event says so,
+    else payment declined, else out of stock, else cancelled, else still open.
+
+    One aggregate with a flag per outcome, partial before the shuffle.
+    """
+    flags = [F.max((F.col("event") == e).cast("int")).alias(name) for e, name in OUTCOME_EVENTS]
+    per_order = parsed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*flags)
+    outcome = None
+    for _, name in OUTCOME_EVENTS:
+        cond = F.col(name) == 1
+        outcome = F.when(cond, F.lit(name)) if outcome is None else outcome.when(cond, F.lit(name))
+    return per_order.select("order_id", outcome.otherwise(F.lit(OPEN_OUTCOME)).alias("outcome"))
+
+
+def outcomes_by_category(outcomes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Orders per product category and lifecycle outcome; unknown orders fall under a NULL category."""
+    return (
+        outcomes.join(categories, "order_id", "left")
+        .groupBy("category", "outcome")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .orderBy(F.asc_nulls_first("category"), "outcome")
+    )

@@ -46,17 +46,18 @@ def orders_with_customer(purchases: DataFrame) -> DataFrame:
     return distinct_orders(purchases.where(F.col("customer_id").isNotNull()))
 
 
-def enrich_orders(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders with a known customer and a known product, joined to both, in the reports' eleven columns.
+def enrich_orders(purchases: DataFrame, shoppers: DataFrame, products: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Orders with a known customer and a known product, joined to both, in the reports' eleven columns
+    (plus any ``extra`` order columns).
 
     The fact table is deduplicated and filtered before either join; each dimension is reduced to the
     columns the reports use, so the scans read only those columns.
     """
-    orders = orders_with_customer(purchases).select("order_id", "customer_id", "product_id", "quantity", "amount")
+    orders = orders_with_customer(purchases).select("order_id", "customer_id", "product_id", "quantity", "amount", *extra)
     customers = shoppers.select("customer_id", "name", "city", "region", "segment")
     listing = one_listing_per_product(products.select("product_id", "product", "category", "base_price", "supplier", "updated_at"))
     listing = listing.select("product_id", "product", "category")
-    return orders.join(customers, "customer_id", "inner").join(listing, "product_id", "inner").select(*ENRICHED_COLUMNS)
+    return orders.join(customers, "customer_id", "inner").join(listing, "product_id", "inner").select(*ENRICHED_COLUMNS, *extra)
 
 
 def sales_by(enriched: DataFrame, by: str) -> DataFrame:
@@ -72,6 +73,21 @@ def sales_by(enriched: DataFrame, by: str) -> DataFrame:
     )
 
 
+def sales_by_month(enriched: DataFrame) -> DataFrame:
+    """Sales total, average order value and order count per calendar month of the order date,
+    oldest first (orders without a date form their own group, listed first)."""
+    monthly = enriched.withColumn("month", F.trunc("order_date", "month"))
+    return (
+        monthly.groupBy("month")
+        .agg(
+            numbers.money_sum("amount").alias("total_sales"),
+            numbers.money_avg("amount").alias("avg_order_value"),
+            F.count(F.lit(1)).alias("order_count"),
+        )
+        .orderBy(F.asc_nulls_first("month"))
+    )
+
+
 def total_sales_by(df: DataFrame, by: str) -> DataFrame:
     """Sales total per ``by``, largest first."""
     return df.groupBy(by).agg(numbers.money_sum("amount").alias("total_sales")).orderBy(

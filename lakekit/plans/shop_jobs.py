@@ -84,6 +84,12 @@ def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     return shop.sales_by(_enriched(spark, root), "region")
 
 
+def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sales total, average order value and order count per calendar month of the order date."""
+    purchases, shoppers, products = _tables(spark, root, "purchases", "shoppers", "products")
+    return shop.sales_by_month(shop.enrich_orders(purchases, shoppers, products, extra=["order_date"]))
+
+
 def sales_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Sales total per customer segment."""
     return shop.total_sales_by(_enriched(spark, root), "segment")
