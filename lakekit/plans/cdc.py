@@ -232,3 +232,29 @@ def customers_by_month(dim: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"))
         .orderBy("month")
     )
+
+
+def capture_lag(records: DataFrame) -> DataFrame:
+    """Per topic and UTC day of capture: records, and the minimum, mean and maximum lag in
+    milliseconds between capture (``ts_ms`` in the envelope) and the broker's record time.
+
+    Tombstones carry no envelope and are left out; a redelivered record (same topic, partition and
+    offset) counts once. The mean is an exact integer sum divided by the count.
+    """
+    ts_ms = F.get_json_object(F.col("value"), "$.ts_ms").try_cast("bigint")
+    once = records.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    lags = once.select(
+        "topic",
+        F.to_date(F.timestamp_millis(ts_ms)).alias("day"),
+        (F.unix_millis(F.col("timestamp")) - ts_ms).alias("lag_ms"),
+    ).where(F.col("lag_ms").isNotNull())
+    return (
+        lags.groupBy("topic", "day")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("lag_ms").alias("min_lag_ms"),
+            F.try_divide(F.sum("lag_ms").cast("double"), F.count(F.lit(1)).cast("double")).alias("avg_lag_ms"),
+            F.max("lag_ms").alias("max_lag_ms"),
+        )
+        .orderBy("topic", "day")
+    )

@@ -210,3 +210,8 @@ def customers_by_last_op(spark: SparkSession, root: str) -> DataFrame:
 def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
     """Processing-layer customers per e-mail domain."""
     return cdc.email_domain_counts(_lazy_processing(spark, root))
+
+
+def change_capture_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per change topic and day, how long records took from capture to the broker."""
+    return cdc.capture_lag(_records(spark, root))
