@@ -50,3 +50,25 @@ def test_summary(spark):
     parsed = logs.parse_order_log(spark.createDataFrame(lines, "value string"))
     got = sorted(tuple(r) for r in logs.order_log_summary(parsed).collect())
     assert got == [(1, 3, 1), (2, 1, 0)]
+
+
+def test_parse_never_fails_and_never_gives_empty_fields(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines: fragments of well-formed lines glued to arbitrary text.
+    pieces = st.sampled_from(["2026-01-01 00:00:00 ", "INFO  ", "ERROR ", "order_id=", "12", "event=", "X_1", 'message="', '"', " ", "\t", "é", "="])
+    line = st.one_of(st.text(max_size=40), st.lists(pieces, max_size=12).map("".join))
+
+    @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(line, min_size=1, max_size=30))
+    def check(lines):
+        df = spark.createDataFrame([(v,) for v in lines], "value string")
+        rows = logs.parse_order_log(df).collect()
+        assert len(rows) == len(lines)
+        for r in rows:
+            assert all(v != "" for v in (r.level, r.event, r.message))
+        toks = logs.token_parse(df).collect()
+        assert all(v != "" for r in toks for v in r)
+
+    check()
