@@ -45,13 +45,16 @@ def quality_report(df: DataFrame, key: str = "id", not_null: Sequence[str] = ("e
     return report
 
 
-def enforce(report: DataFrame) -> list[dict]:
-    """Collect the (small) report and raise ``QualityGateError`` listing every failed rule."""
-    rows = [r.asDict() for r in report.collect()]
-    failures = [r for r in rows if not r["passed"]]
-    if failures:
-        raise QualityGateError(failures)
-    return rows
+def failures(report: DataFrame) -> list[dict]:
+    """Collect the (small) report and return its failed rules."""
+    return [r.asDict() for r in report.collect() if not r["passed"]]
+
+
+def enforce(report: DataFrame) -> None:
+    """Raise ``QualityGateError`` listing every failed rule of the report."""
+    failed = failures(report)
+    if failed:
+        raise QualityGateError(failed)
 
 
 def completeness(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The scheduled run is one Spark job chain: stage, transform, check, export. Each layer is written with
 a full overwrite, so a rerun on the same raw layer rebuilds the same layers; a failed quality rule
-stops the run before the export, leaving the warehouse table as it was; any error propagates.
+stops the run before the export, leaving the warehouse table as it was (``run_lake`` then raises,
+the report-returning jobs return the report); any other error propagates.
 
 The warehouse connection comes from the session: ``spark.lakekit.warehouse.url`` and optionally
 ``.user``, ``.password`` and ``.driver``. When no URL is set, an embedded Derby database inside the
@@ -78,11 +79,13 @@ def run_lake(
     specs: list[tuple[cdc.TableSpec, str]],
     url: str,
     props: dict,
+    raise_on_failure: bool = True,
 ) -> DataFrame:
     """Stage and transform every table, check them all with one gate, then export every dimension.
 
-    The gate writes one small report for all tables under ``reports/quality`` and then reads it;
-    if any rule fails, every failure is raised in one ``QualityGateError`` and no table is exported.
+    The gate writes one small report for all tables under ``reports/quality`` and returns it read
+    back. If any rule fails, no table is exported; with ``raise_on_failure`` (the default, for
+    schedulers that must fail the run) every failure is raised in one ``QualityGateError``.
     """
     session.use_utc(spark)
     for spec, _ in specs:
@@ -94,7 +97,11 @@ def run_lake(
         report = report.unionByName(r)
     files.write_parquet(report, layout.report("quality"))
     report = files.read_parquet(spark, layout.report("quality"))
-    quality.enforce(report)
+    failed = quality.failures(report)
+    if failed:
+        if raise_on_failure:
+            raise quality.QualityGateError(failed)
+        return report
     for spec, table_name in specs:
         export_table(spark, layout, spec, url, props, table_name)
     return report
@@ -161,10 +168,11 @@ def customers_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled run for customers: stage, transform, check, export; returns the quality report."""
+    """The scheduled run for customers: stage, transform, check, export. Returns the quality report;
+    when a rule fails the export is skipped and the report shows which (``run_lake`` raises instead)."""
     layout = _landed_lake(spark, root, "daily-run")
     url, props = warehouse_target(spark, layout.root)
-    report = run_lake(spark, layout, [(cdc.CUSTOMERS, CUSTOMER_TABLE)], url, props)
+    report = run_lake(spark, layout, [(cdc.CUSTOMERS, CUSTOMER_TABLE)], url, props, raise_on_failure=False)
     return report.drop("table_name")
 
 
@@ -179,10 +187,12 @@ def products_cdc_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_table_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Customers and products processed, one shared gate, then both exports; returns the report."""
+    """Customers and products processed, one shared gate, then both exports; returns the report.
+    When any rule fails neither table is exported."""
     layout = _landed_lake(spark, root, "multi-table")
     url, props = warehouse_target(spark, layout.root)
-    report = run_lake(spark, layout, [(cdc.CUSTOMERS, CUSTOMER_TABLE), (cdc.PRODUCTS, PRODUCT_TABLE)], url, props)
+    specs = [(cdc.CUSTOMERS, CUSTOMER_TABLE), (cdc.PRODUCTS, PRODUCT_TABLE)]
+    report = run_lake(spark, layout, specs, url, props, raise_on_failure=False)
     return report.select(F.col("table_name"), "rule", "observed", "passed")
 
 

@@ -146,6 +146,9 @@ def test_failed_gate_blocks_export_and_reports_all(spark, scratch):
     assert [f["rule"] for f in err.value.failures] == ["email_not_null"]
     saved = files.read_parquet(spark, layout2.report("quality")).collect()
     assert {r.rule: r.passed for r in saved} == {"not_empty": True, "email_not_null": False, "id_unique": True}
+    # Without raising, the report comes back and the export is still skipped.
+    report = cdc_jobs.run_lake(spark, layout2, specs, url, props, raise_on_failure=False)
+    assert {r.rule: r.observed for r in report.collect()}["email_not_null"] == 1
     after = sorted(r.customer_id for r in warehouse.read_table(spark, url, "customers_dim", props).collect())
     assert after == before
 
