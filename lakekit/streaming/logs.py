@@ -18,11 +18,18 @@ from lakekit.plans import logs
 WINDOW = "1 minute"
 
 
-def log_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files in ``path`` as a stream of ``value`` lines. The folder must already exist."""
+def log_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+    """New files in ``path`` as a stream of ``value`` lines. The folder must already exist.
+
+    ``max_files_per_trigger`` bounds each micro-batch. Spark skips a new file whose modification
+    time is older than the newest file seen by more than ``max_file_age`` (one week by default);
+    raise it when files may be copied in with old timestamps, at the cost of a longer file log.
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.load(path)
 
 
