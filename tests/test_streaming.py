@@ -108,3 +108,14 @@ def test_streamed_parse_equals_batch_parse(spark, scratch, data_dir):
     streamed = spark.read.parquet(out).collect()
     batch = logs.parse_order_log(lines, keep=()).collect()
     assert sorted(map(repr, streamed)) == sorted(map(repr, batch))
+
+
+def test_landing_rotates_files_every_500_records(spark, scratch):
+    feed, raw, ck = f"{scratch}/feed", f"{scratch}/raw", f"{scratch}/ck"
+    rows = [("shopdb.public.products", 0, i, "k", '{"op":"c"}', dt.datetime(2026, 1, 1)) for i in range(1201)]
+    spark.createDataFrame(rows, schemas.CHANGE_RECORDS).coalesce(1).write.parquet(feed)
+    q = cdc_stream.start_landing(cdc_stream.file_change_stream(spark, feed, ["products"]), raw, ck, available_now=True)
+    q.awaitTermination()
+    folder = f"{raw}/topic=shopdb.public.products/partition=0"
+    sizes = sorted(sum(1 for _ in open(os.path.join(folder, f))) for f in os.listdir(folder) if f.startswith("part-"))
+    assert sum(sizes) == 1201 and max(sizes) <= 500
