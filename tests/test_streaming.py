@@ -119,3 +119,33 @@ def test_landing_rotates_files_every_500_records(spark, scratch):
     folder = f"{raw}/topic=shopdb.public.products/partition=0"
     sizes = sorted(sum(1 for _ in open(os.path.join(folder, f))) for f in os.listdir(folder) if f.startswith("part-"))
     assert sum(sizes) == 1201 and max(sizes) <= 500
+
+
+def test_frozen_lookup_is_reused_until_refreshed(spark, scratch):
+    path = f"{scratch}/lookup"
+    first = spark.createDataFrame([(1, "A")], "order_id bigint, category string")
+    second = spark.createDataFrame([(1, "B"), (2, "C")], "order_id bigint, category string")
+    assert log_stream.freeze_lookup(spark, first, path).collect() == [(1, "A")]
+    assert log_stream.freeze_lookup(spark, second, path).collect() == [(1, "A")]
+    assert sorted(log_stream.freeze_lookup(spark, second, path, refresh=True).collect()) == [(1, "B"), (2, "C")]
+
+
+def test_watermark_finalises_windows_and_drops_very_late_lines(spark, scratch):
+    watch, out, ck = f"{scratch}/watch", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(watch)
+    lookup = spark.createDataFrame([(1, "A")], "order_id bigint, category string")
+
+    def start():
+        lines = log_stream.log_line_stream(spark, watch)
+        enriched = log_stream.enrich_with_lookup(log_stream.parsed_log_stream(lines), lookup)
+        return sinks.start_updates(log_stream.window_counts(enriched, watermark="1 minute"), out, ck)
+
+    # Lines made up for the test: the second file moves event time forward by an hour.
+    write_file(watch, "1.log", [LINE.format(m=1, lvl="INFO ", oid=1)])
+    sinks.drain(start())
+    write_file(watch, "2.log", ['2026-01-01 01:00:05 INFO  order_id=1 event=E message="m"'])
+    sinks.drain(start())
+    write_file(watch, "3.log", [LINE.format(m=1, lvl="INFO ", oid=1)])
+    sinks.drain(start())
+    got = {r.window_start: r.n for r in sinks.read_updates(spark, out, ["window_start", "window_end", "category"]).collect()}
+    assert got == {dt.datetime(2026, 1, 1, 0, 1): 1, dt.datetime(2026, 1, 1, 1, 0): 1}
