@@ -7,7 +7,7 @@ with the level padded to five characters. Parsing uses only native expressions (
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions import text
@@ -111,3 +111,35 @@ def outcomes_by_category(outcomes: DataFrame, categories: DataFrame) -> DataFram
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy(F.asc_nulls_first("category"), "outcome")
     )
+
+
+
+# Length of the period each log file covers.
+LOG_PERIOD_SECONDS = 2 * 60 * 60
+
+
+def file_period_start(arrived_at) -> Column:
+    """Start of the two-hour period a log file covers: files arrive minutes after their period
+    ends, so the period is the one ending at the last two-hour boundary before arrival."""
+    a = F.col(arrived_at) if isinstance(arrived_at, str) else arrived_at
+    seconds = F.unix_seconds(a)
+    end = seconds - F.pmod(seconds, F.lit(LOG_PERIOD_SECONDS))
+    return F.timestamp_seconds(end - LOG_PERIOD_SECONDS)
+
+
+def late_lines_per_file(parsed: DataFrame) -> DataFrame:
+    """Per log file (name and arrival): its period, its lines, how many carry a time before the
+    period (they were shipped late) and the oldest line time.
+
+    Malformed lines count as lines but never as late. One aggregate, partial before the shuffle;
+    the period follows from the arrival time, so it adds no groups.
+    """
+    return (
+        parsed.withColumn("period_start", file_period_start("arrived_at"))
+        .groupBy("source_file", "arrived_at", "period_start")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("ts") < F.col("period_start"), 1)).alias("late_lines"),
+            F.min("ts").alias("oldest_line"),
+        )
+    )

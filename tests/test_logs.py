@@ -72,3 +72,26 @@ def test_parse_never_fails_and_never_gives_empty_fields(spark):
         assert all(v != "" for r in toks for v in r)
 
     check()
+
+
+def test_late_lines_per_file(spark):
+    # Made-up files: one covering 10:00-12:00 that arrived at 12:07, one covering 12:00-14:00.
+    first = dt.datetime(2026, 1, 5, 12, 7, 30)
+    second = dt.datetime(2026, 1, 5, 14, 3)
+    rows = [
+        ("2026-01-05 10:00:00 INFO  order_id=1 event=CREATED message=\"a\"", "f1.log", first),  # period start: on time
+        ("2026-01-05 09:59:59 INFO  order_id=2 event=CREATED message=\"b\"", "f1.log", first),  # one second early
+        ("2026-01-02 23:15:00 WARN  order_id=3 event=CANCELLED message=\"c\"", "f1.log", first),  # days late
+        ("2026-01-02 23:15:00 WARN  order_id=3 event=CANCELLED message=\"c\"", "f1.log", first),  # repeated line
+        ("#### junk ####", "f1.log", first),  # malformed: a line, never late
+        ("", "f2.log", second),
+        ("2026-01-05 13:59:59 INFO  order_id=4 event=SHIPPED message=\"d\"", "f2.log", second),
+    ]
+    df = spark.createDataFrame(rows, "value string, source_file string, arrived_at timestamp")
+    out = logs.late_lines_per_file(logs.parse_order_log(df))
+    assert out.columns == ["source_file", "arrived_at", "period_start", "lines", "late_lines", "oldest_line"]
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [
+        ("f1.log", first, dt.datetime(2026, 1, 5, 10), 5, 3, dt.datetime(2026, 1, 2, 23, 15)),
+        ("f2.log", second, dt.datetime(2026, 1, 5, 12), 2, 0, dt.datetime(2026, 1, 5, 13, 59, 59)),
+    ]
