@@ -95,3 +95,34 @@ def test_late_lines_per_file(spark):
         ("f1.log", first, dt.datetime(2026, 1, 5, 10), 5, 3, dt.datetime(2026, 1, 2, 23, 15)),
         ("f2.log", second, dt.datetime(2026, 1, 5, 12), 2, 0, dt.datetime(2026, 1, 5, 13, 59, 59)),
     ]
+
+
+def test_late_lines_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    epoch = dt.datetime(1970, 1, 1)
+    period = logs.LOG_PERIOD_SECONDS
+    # Made-up files: an arrival time and lines up to five days before it (some malformed).
+    arrival = st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 1, 1)).map(lambda d: d.replace(microsecond=0))
+    offsets = st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=5 * 24 * 3600)), min_size=1, max_size=8)
+    files = st.lists(st.tuples(arrival, offsets), min_size=1, max_size=5)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(files)
+    def check(generated):
+        rows, expected = [], []
+        for i, (arrived, offs) in enumerate(generated):
+            name = f"f{i}.log"
+            seconds = int((arrived - epoch).total_seconds())
+            start = epoch + dt.timedelta(seconds=seconds - seconds % period - period)
+            times = [arrived - dt.timedelta(seconds=o) for o in offs if o is not None]
+            for o in offs:
+                value = "junk" if o is None else f"{(arrived - dt.timedelta(seconds=o)):%Y-%m-%d %H:%M:%S} INFO  order_id=1 event=E message=\"m\""
+                rows.append((value, name, arrived))
+            expected.append((name, arrived, start, len(offs), sum(t < start for t in times), min(times) if times else None))
+        df = spark.createDataFrame(rows, "value string, source_file string, arrived_at timestamp")
+        got = sorted(tuple(r) for r in logs.late_lines_per_file(logs.parse_order_log(df)).collect())
+        assert got == sorted(expected)
+
+    check()
