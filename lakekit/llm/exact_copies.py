@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from lakekit.llm.texts import text_bytes
 from lakekit.session import run_folder, shared_root
@@ -20,7 +21,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def lower_ascii(texts: pd.Series) -> pd.Series:
     """Bytes with A-Z, and nothing else, in lower case."""
     return texts.map(bytes.lower)

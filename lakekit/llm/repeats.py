@@ -8,8 +8,9 @@ A highly repetitive corpus has few different phrases, and most are settled by co
 * the surroundings of its trigger occur once: none of the phrase's strings repeats;
 * the whole phrase occurs again: all of them do.
 
-Only phrases at the ends of repeats are left. Their suffixes are compared with those of all phrases
-around the same trigger, to the depth of one string, which is as far as the order of the corpus matters.
+Only phrases at the ends of repeats are left. They are cut into shorter phrases and counted again, down
+to single strings: suffixes are thus compared to the depth of one string, as far as the order of the
+corpus matters, and only where it is in doubt.
 """
 
 from __future__ import annotations
@@ -19,17 +20,32 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from lakekit.llm.texts import row_place, text_bytes
 from lakekit.session import run_folder
 
 GRAM = 8
 #: Bytes on either side of a trigger that belong to every string that it stands for.
-MARGIN = 16
+MARGIN = 24
 #: Bytes parsed at once; a longer text is parsed in pieces, which cuts a phrase but loses none of its strings.
 PIECE = 1 << 22
+#: Strings in a phrase after the first and the second cut.
+WIDTHS = (16, 1)
+PHRASE = "file long, at long, first int, last int, trigger int, core long, whole binary"
+
+
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts as they travel between tasks: compressed."""
+    return texts.map(zstandard.ZstdCompressor(level=3).compress)
+
+
+def unpacked(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text) if text else b""
 
 
 def parse(data: bytes, length: int, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -83,21 +99,42 @@ def find_phrases(texts: DataFrame, length: int) -> DataFrame:
                 text, shift = np.array([i for i, _, _ in run])[piece], (np.array([o for _, o, _ in run]) - begins)[piece]
                 core = np.array([xxhash.xxh3_64_intdigest(data[t - MARGIN : t + GRAM + MARGIN]) for t in trigger.tolist()], np.uint64).view(np.int64)
                 whole = [xxhash.xxh3_128_digest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                yield pd.DataFrame({"file": files[text], "at": ats[text], "first": (first + shift).astype(np.int32), "last": (last + shift).astype(np.int32), "core": core, "whole": whole})
+                yield pd.DataFrame({"file": files[text], "at": ats[text], "first": (first + shift).astype(np.int32), "last": (last + shift).astype(np.int32), "trigger": (trigger + shift).astype(np.int32), "core": core, "whole": whole})
+
+    return texts.mapInPandas(phrases, PHRASE)
 
-    return texts.mapInPandas(phrases, "file long, at long, first int, last int, core long, whole binary")
 
+def cut_phrases(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut the phrases given as ``spans`` of each packed text into shorter ones of up to ``width`` strings.
 
-def strings_of(phrases: DataFrame, length: int) -> DataFrame:
-    """Digests of the single strings of phrases, whose ``spans`` are given with each text."""
+    Cuts lie at multiples of the width before the trigger, and the bytes that all strings between two cuts
+    share are the new surroundings, so equal strings still meet.
+    """
 
-    def strings(batches):
+    def phrases(batches):
         for batch in batches:
-            for file, at, text, spans in zip(batch["file"], batch["at"], batch["text"], batch["spans"]):
-                starts = np.concatenate([np.arange(s["first"], s["last"] + 1, dtype=np.int32) for s in spans])
-                yield pd.DataFrame({"file": file, "at": at, "start": starts, "string": [xxhash.xxh3_128_digest(text[s : s + length]) for s in starts.tolist()]})
+            rows = []
+            for file, at, text, spans in zip(batch["file"], batch["at"], map(unpacked, batch["text"]), batch["spans"]):
+                for first, last, trigger in ((s["first"], s["last"], s["trigger"]) for s in spans):
+                    for cut in range(trigger - (trigger - last) // width * width, first - 1, -width):
+                        a, b = max(first, cut - width + 1), min(last, cut)
+                        rows.append((file, at, a, b, trigger, xxhash.xxh3_64_intdigest(text[cut : cut - width + 1 + length]) - (1 << 63), xxhash.xxh3_128_digest(text[a : b + length])))
+            yield pd.DataFrame(rows, columns=["file", "at", "first", "last", "trigger", "core", "whole"])
 
-    return phrases.mapInPandas(strings, "file long, at long, start int, string binary")
+    return texts.mapInPandas(phrases, PHRASE)
+
+
+def settle(phrases: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of phrases that occur again as a whole, and one of each kind of phrase that may do so in part."""
+    spark = phrases.sparkSession
+    cores = phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    phrases.join(cores, "core").write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    candidates.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("file", "at", "first", "last", "trigger")).alias("one")).write.parquet(f"{folder}/dictionary")
+    dictionary = spark.read.parquet(f"{folder}/dictionary")
+    again = candidates.join(dictionary.where("n > 1").select("core", "whole"), ["core", "whole"])
+    differing = dictionary.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    return again.select("file", "at", F.col("first").alias("a"), (F.col("last") + length).alias("b")), dictionary.join(differing, "core").select("one.*")
 
 
 def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -115,27 +152,15 @@ def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]
 
 def repeated_spans(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
     """For each text with a repeated string of ``length`` bytes: its place and the ``spans`` that such strings cover."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "repeats")
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     texts = docs.select(*row_place(docs), text_bytes(text).alias("text")).where(F.length("text") >= length)
-    find_phrases(texts, length).write.parquet(f"{folder}/phrases")
-    phrases = spark.read.parquet(f"{folder}/phrases")
-    cores = phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    phrases.join(cores, "core").write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-
-    counted = candidates.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("file", "at", "first", "last")).alias("one"))
-    counted.write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-    settled = candidates.join(dictionary.where("n > 1").select("core", "whole"), ["core", "whole"]).select("file", "at", F.col("first").alias("a"), (F.col("last") + length).alias("b"))
-
-    differing = dictionary.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    ends = dictionary.join(differing, "core").select("one.*").groupBy("file", "at").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    strings_of(texts.join(ends, ["file", "at"]), length).write.parquet(f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    partly = strings.join(again, "string").select("file", "at", F.col("start").alias("a"), (F.col("start") + length).alias("b"))
-    return settled.unionByName(partly).groupBy("file", "at").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    spans, doubtful = settle(find_phrases(texts, length), length, f"{folder}/phrases")
+    for width in WIDTHS:
+        by_text = doubtful.groupBy("file", "at").agg(F.collect_list(F.struct("first", "last", "trigger")).alias("spans"))
+        cut_phrases(texts.withColumn("text", packed("text")).join(by_text, ["file", "at"]), length, width).write.parquet(f"{folder}/cut-{width}")
+        more, doubtful = settle(spark.read.parquet(f"{folder}/cut-{width}"), length, f"{folder}/{width}")
+        spans = spans.unionByName(more)
+    return spans.groupBy("file", "at").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
@@ -144,11 +169,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     Strings never reach into the next document; those of one document count as repeats too. Texts shorter
     than ``length`` keep all, null counts as empty. ``docs`` must be read from files.
     """
-    texts = docs.select(*row_place(docs), F.col(id_column).alias("id"), text_bytes(text).alias("text"))
+    texts = docs.select(*row_place(docs), F.col(id_column).alias("id"), F.length(text_bytes(text)).alias("n_bytes"), packed(text_bytes(text)).alias("text"))
 
     @F.pandas_udf("kept binary, n_spans int")
     def cut(contents: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([remove_spans(t, [] if s is None else [(x["a"], x["b"]) for x in s]) for t, s in zip(contents, spans)], columns=["kept", "n_spans"])
+        return pd.DataFrame([remove_spans(t, [] if s is None else [(x["a"], x["b"]) for x in s]) for t, s in zip(map(unpacked, contents), spans)], columns=["kept", "n_spans"])
 
     joined = texts.join(repeated_spans(docs, text, length), ["file", "at"], "left").withColumn("left", cut("text", "spans"))
-    return joined.select(F.col("id").alias(id_column), F.length("text").alias("n_bytes"), F.col("left.kept").alias("kept"), F.col("left.n_spans").alias("n_spans"))
+    return joined.select(F.col("id").alias(id_column), "n_bytes", F.col("left.kept").alias("kept"), F.col("left.n_spans").alias("n_spans"))
