@@ -4,6 +4,7 @@
     python -m lakekit run sales_by_region --root s3a://lake/tables --out s3a://lake/reports/sales_by_region
     python -m lakekit run top_k --root /lake/tables --show 10
 
+A job whose quality gate fails prints its report and exits with status 1, so a scheduler sees it.
 With ``spark-submit``, pass this file and the same arguments; the session comes from the
 submitting environment (master, executors, ``spark.checkpoint.dir``, warehouse settings).
 """
@@ -57,11 +58,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"lakekit-{args.job}").getOrCreate()
     result = available[args.job](spark, args.root)
+    if args.job in cdc_jobs.GATED:
+        failed = result.where("not passed").count()
+        result.show(1000, truncate=False)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     if args.show:
         result.show(args.show, truncate=False)
-    return 0
+    return int(args.job in cdc_jobs.GATED and failed > 0)
 
 
 if __name__ == "__main__":

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that broadcast_join will copy to every executor.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension that broadcast_join will copy to every executor.
+DEFAULT_BROADCAST_MAX_BYTES = 256 << 20
 
 
 def sort_merge_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,22 +22,16 @@ def sort_merge_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return left.join(right.hint("merge"), on, how)
 
 
-def broadcast_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def broadcast_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Copy ``right`` to every executor and join without shuffling ``left``.
 
-    The broadcast side's size is checked first (one count over it); when it holds more than
-    ``max_rows`` rows the join falls back to a shuffle sort-merge join, so the driver and the
-    executors never have to hold an unbounded table.
+    The side's size is measured first, as JSON text, which is more than it takes in memory for most
+    rows. A side over ``max_bytes`` raises an error: the caller chooses another join.
     """
-    if right.count() <= max_rows:
-        return left.join(F.broadcast(right), on, how)
-    return sort_merge_join(left, right, on, how)
+    size = right.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the side to broadcast takes {size} bytes, over the limit of {max_bytes}; use sort_merge_join")
+    return left.join(F.broadcast(right), on, how)
 
 
 def left_join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -31,9 +31,6 @@ TOPIC_SCHEMA = "public"
 # Raw layer files are rotated after this many records, as the landing connector does.
 RAW_MAX_RECORDS_PER_FILE = 500
 
-# Top-level fields of a change envelope, in the order the staging layer lists them first.
-ENVELOPE_FIELDS = ("before", "after", "source", "op", "ts_ms")
-
 
 def topic_name(table: str, prefix: str = TOPIC_PREFIX, schema: str = TOPIC_SCHEMA) -> str:
     """The change topic of a database table."""
@@ -90,12 +87,11 @@ def landable(records: DataFrame) -> DataFrame:
     return records.where(F.col("value").isNotNull()).select("value", "topic", "partition")
 
 
-def land_raw(records: DataFrame, raw_path: str, max_records_per_file: int = RAW_MAX_RECORDS_PER_FILE) -> None:
+def land_raw(records: DataFrame, raw_path: str) -> None:
     """Append each record's JSON text unchanged under ``topic=<t>/partition=<p>/`` folders (batch)."""
     (
         landable(records)
         .write.mode("append")
-        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("topic", "partition")
         .text(raw_path)
     )
@@ -117,23 +113,28 @@ def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 
-def stage(spark: SparkSession, raw_topic_path: str, row_schema: T.StructType, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read a topic's landed JSON envelopes keeping every field, with the row images typed.
+def _with_fields(declared: T.StructType, found: T.StructType) -> T.StructType:
+    """The declared fields with their types, then the others that were found, inside structs too."""
+    others = {f.name: f.dataType for f in found.fields}
+    fields = []
+    for field in declared.fields:
+        other = others.pop(field.name, None)
+        both = isinstance(field.dataType, T.StructType) and isinstance(other, T.StructType)
+        fields.append(T.StructField(field.name, _with_fields(field.dataType, other) if both else field.dataType))
+    return T.StructType([*fields, *(T.StructField(name, kind) for name, kind in others.items())])
+
+
+def stage(spark: SparkSession, raw_topic_path: str, row_schema: T.StructType) -> DataFrame:
+    """Read a topic's landed JSON envelopes keeping every field.
 
-    Fields the envelope carries are discovered by JSON inference (so none is dropped); ``before``
-    and ``after`` are then fixed to the table's row schema, so that a batch in which every ``before``
-    is NULL still yields a row struct rather than a string.
+    The declared envelope is always there with its declared types, whatever a batch happens to hold
+    (no deletes, null transaction ids, no log position). Fields that JSON inference finds beyond it,
+    such as a new column of the captured table, are added.
     """
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(raw_topic_path).schema
-    fields = [f for f in inferred.fields if f.name not in ("partition", "topic")]
-    typed = [T.StructField(f.name, row_schema) if f.name in ("before", "after") else f for f in fields]
-    for image in ("before", "after"):
-        if image not in [f.name for f in typed]:
-            typed.append(T.StructField(image, row_schema))
-    staged = spark.read.schema(T.StructType(typed)).json(raw_topic_path)
-    names = [f.name for f in typed]
-    leading = [n for n in ENVELOPE_FIELDS if n in names]
-    return staged.select(*leading, *[n for n in names if n not in leading])
+    found = spark.read.json(raw_topic_path).schema
+    undeclared = T.StructType([f for f in found.fields if f.name not in ("partition", "topic")])
+    schema = _with_fields(schemas.change_envelope(row_schema), undeclared)
+    return spark.read.schema(schema).json(raw_topic_path).select(*schema.fieldNames())
 
 
 def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -241,9 +242,10 @@ def capture_lag(records: DataFrame) -> DataFrame:
     Tombstones carry no envelope and are left out; a redelivered record (same topic, partition and
     offset) counts once. The mean is an exact integer sum divided by the count.
     """
-    ts_ms = F.get_json_object(F.col("value"), "$.ts_ms").try_cast("bigint")
-    once = records.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
-    lags = once.select(
+    captured = F.get_json_object(F.col("value"), "$.ts_ms").try_cast("bigint").alias("ts_ms")
+    narrow = records.where(F.col("value").isNotNull()).select("topic", "partition", "offset", "timestamp", captured)
+    ts_ms = F.col("ts_ms")
+    lags = narrow.dropDuplicates(["topic", "partition", "offset"]).select(
         "topic",
         F.to_date(F.timestamp_millis(ts_ms)).alias("day"),
         (F.unix_millis(F.col("timestamp")) - ts_ms).alias("lag_ms"),

@@ -26,6 +26,9 @@ CUSTOMER_TABLE = "customer_dimension"
 PRODUCT_TABLE = "product_dimension"
 REQUIRED_CUSTOMER_COLUMNS = ("first_name", "last_name", "email")
 
+# Jobs that return a quality report and export nothing when one of its rules fails.
+GATED = ("lake_daily_run", "multi_table_quality_gate")
+
 
 def warehouse_target(spark: SparkSession, folder: str) -> tuple[str, dict]:
     """JDBC URL and connection properties of the warehouse for this session."""
@@ -115,9 +118,11 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "change_feed")
 
 
-def _landed_lake(spark: SparkSession, root: str, name: str) -> cdc.LakeLayout:
+def _landed_lake(spark: SparkSession, root: str, name: str, *specs: cdc.TableSpec) -> cdc.LakeLayout:
+    """A new lake with the topics of the given tables (customers by default) landed."""
     layout = cdc.LakeLayout(session.run_folder(spark, name))
-    cdc.land_raw(_records(spark, root), layout.raw)
+    topics = [spec.topic for spec in specs or [cdc.CUSTOMERS]]
+    cdc.land_raw(_records(spark, root).where(F.col("topic").isin(topics)), layout.raw)
     return layout
 
 
@@ -178,7 +183,7 @@ def lake_daily_run(spark: SparkSession, root: str) -> DataFrame:
 
 def products_cdc_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The same lake flow for products; returns the warehouse product table read back."""
-    layout = _landed_lake(spark, root, "product-dimension")
+    layout = _landed_lake(spark, root, "product-dimension", cdc.PRODUCTS)
     url, props = warehouse_target(spark, layout.root)
     stage_table(spark, layout, cdc.PRODUCTS)
     transform_table(spark, layout, cdc.PRODUCTS)
@@ -189,7 +194,7 @@ def products_cdc_dimension(spark: SparkSession, root: str) -> DataFrame:
 def multi_table_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Customers and products processed, one shared gate, then both exports; returns the report.
     When any rule fails neither table is exported."""
-    layout = _landed_lake(spark, root, "multi-table")
+    layout = _landed_lake(spark, root, "multi-table", cdc.CUSTOMERS, cdc.PRODUCTS)
     url, props = warehouse_target(spark, layout.root)
     specs = [(cdc.CUSTOMERS, CUSTOMER_TABLE), (cdc.PRODUCTS, PRODUCT_TABLE)]
     report = run_lake(spark, layout, specs, url, props, raise_on_failure=False)

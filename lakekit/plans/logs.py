@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from lakekit.functions import text
 
+# Join keys that the log lines of one order are spread over.
+SPREAD = 16
+
 # Patterns of the log line's fields.
 LEVEL_PATTERN = r"^(\S+) (\S+) (\S+)\s+order_id="
 ORDER_ID_PATTERN = r"order_id=(\d+)"
@@ -71,11 +74,13 @@ def order_log_summary(parsed: DataFrame) -> DataFrame:
 def events_with_order(parsed: DataFrame, orders: DataFrame, level: str, attribute: str) -> DataFrame:
     """Lines of one level (exact match) joined to their order; lines of unknown orders vanish.
 
-    ``orders`` must hold one row per order id. Adaptive execution splits a hot order's partition on
-    the log side if one order floods the log.
+    ``orders`` must hold one row per order id. One order may flood the log, so the lines of each order
+    are spread over ``SPREAD`` join keys by a hash of the line, which a retried task repeats.
     """
-    lines = parsed.where((F.col("level") == level) & F.col("order_id").isNotNull()).select("order_id", "event")
-    return lines.join(orders.select("order_id", attribute), "order_id", "inner")
+    part = F.pmod(F.xxhash64(*parsed.columns), F.lit(SPREAD)).alias("part")
+    lines = parsed.where((F.col("level") == level) & F.col("order_id").isNotNull()).select("order_id", "event", part)
+    spread = orders.select("order_id", attribute, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))).alias("part"))
+    return lines.join(spread, ["order_id", "part"], "inner").drop("part")
 
 
 # Outcome of an order's lifecycle, by the first of these events it has (in this order of precedence).

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Text survives a round trip: padding is kept, quotes are doubled, and a quoted field may hold line breaks.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
     """Read CSV with a header line. An empty field is NULL. Without a schema every column stays text."""
-    reader = spark.read.option("header", header).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_TEXT).option("header", header).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -23,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header line, replacing the target; NULL becomes an empty field."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
 def read_positional_csv(spark: SparkSession, path: str, positions: Sequence[int], names: Sequence[str]) -> DataFrame:

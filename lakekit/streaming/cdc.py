@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakekit import schemas
 from lakekit.plans import cdc
+from lakekit.streaming.logs import MAX_FILE_AGE
 
 # Landing rotates files after this interval even when fewer records arrived.
 LANDING_INTERVAL = "60 seconds"
@@ -46,7 +47,7 @@ def kafka_change_stream(spark: SparkSession, options: dict, tables: Sequence[str
 def file_change_stream(spark: SparkSession, path: str, tables: Sequence[str], fmt: str = "parquet", prefix: str = cdc.TOPIC_PREFIX, schema: str = cdc.TOPIC_SCHEMA) -> DataFrame:
     """Change records of the listed tables from files of broker records arriving in ``path``
     (same columns as the Kafka source)."""
-    raw = spark.readStream.schema(schemas.CHANGE_RECORDS).format(fmt).load(path)
+    raw = spark.readStream.schema(schemas.CHANGE_RECORDS).format(fmt).option("maxFileAge", MAX_FILE_AGE).load(path)
     return raw.where(F.col("topic").isin(*topics(tables, prefix, schema)))
 
 

@@ -1,8 +1,8 @@
 """Streaming jobs ready to start: each returns a running, checkpointed ``StreamingQuery``.
 
 Log jobs watch ``log_path`` for new log files; the order lookups they join are built from the shop
-tables under ``root`` and frozen (written once) under ``<checkpoint>-lookup`` when the query first
-starts; restarts on the same checkpoint reuse it.
+tables under ``root`` and frozen in a new folder under ``<checkpoint>-lookup`` at every start, so a
+restart on the same checkpoint knows new orders.
 Change-topic jobs take a stream of broker records (``cdc.kafka_change_stream`` or
 ``cdc.file_change_stream``). Triggers: ``available_now=True`` processes what is there and stops
 (for scheduled runs); otherwise ``interval`` sets the micro-batch cadence.

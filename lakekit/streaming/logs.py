@@ -9,6 +9,8 @@ batch only scans it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,21 @@ from lakekit.plans import logs
 
 # Default length of the tumbling windows.
 WINDOW = "1 minute"
+# A hundred years: file streams read files of any age.
+MAX_FILE_AGE = "36500d"
 
 
-def log_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+def log_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """New files in ``path`` as a stream of ``value`` lines. The folder must already exist.
 
     ``max_files_per_trigger`` bounds each micro-batch. Spark skips a new file whose modification
-    time is older than the newest file seen by more than ``max_file_age`` (one week by default);
-    raise it when files may be copied in with old timestamps, at the cost of a longer file log.
+    time is older than the newest file seen by more than ``max_file_age``; the default skips none,
+    however late a shipper is. The stream's list of seen files then keeps every name, so move
+    processed files to an archive folder from time to time.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return reader.load(path)
 
 
@@ -38,25 +41,18 @@ def parsed_log_stream(lines: DataFrame) -> DataFrame:
     return logs.parse_order_log(lines, keep=())
 
 
-def freeze_lookup(spark: SparkSession, lookup: DataFrame, path: str, refresh: bool = False) -> DataFrame:
-    """Write the static side once as Parquet under ``path`` and return it read back.
+def freeze_lookup(spark: SparkSession, lookup: DataFrame, folder: str) -> DataFrame:
+    """Write the static side once as Parquet in a new folder under ``folder`` and return it read back.
 
     A stream-static join re-evaluates its static side for every micro-batch; freezing it turns that
-    into a plain scan instead of re-running the deduplication and joins that built it. A restart
-    reuses the frozen copy unless ``refresh`` is set, which rebuilds it to pick up newer orders.
+    into a plain scan instead of re-running the deduplication and joins that built it. Every start of a
+    stream freezes it anew, so a restart knows the orders created meanwhile.
     """
-    if refresh or not _exists(spark, path):
-        lookup.write.mode("overwrite").parquet(path)
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    lookup.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet write exists at ``path`` (its success marker is present)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def enrich_with_lookup(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join each streamed line to a static per-order lookup; unknown orders keep NULL attributes.
 

@@ -94,6 +94,18 @@ def test_stage_keeps_fields_and_types_row_images(spark, scratch):
     assert staged.count() == 2
 
 
+def test_stage_types_do_not_depend_on_the_batch(spark, scratch):
+    # Made-up envelopes: no transaction id, no log position, and a new column in the row image.
+    row = {"id": 1, "first_name": "A", "last_name": "B", "email": None, "phone": None, "address": "X"}
+    value = json.dumps({"before": None, "after": row, "source": {"txId": None, "ts_ms": 1}, "op": "c", "ts_ms": 1})
+    rows = [("shopdb.public.customers", 0, 0, '{"id":1}', value, None)]
+    cdc.land_raw(spark.createDataFrame(rows, schemas.CHANGE_RECORDS), f"{scratch}/raw")
+    staged = cdc.stage(spark, f"{scratch}/raw/topic=shopdb.public.customers", schemas.CUSTOMER_ROW)
+    source = dict(staged.select("source.*").dtypes)
+    assert source["txId"] == source["lsn"] == "bigint"
+    assert staged.select("after.address", "after.id").collect() == [("X", 1)]
+
+
 def test_land_raw_skips_tombstones(spark, scratch):
     rows = [
         ("shopdb.public.customers", 1, 0, '{"id":1}', envelope("d", 1, 1, 1), None),

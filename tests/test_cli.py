@@ -13,3 +13,8 @@ def test_run_writes_result(spark, data_dir, scratch):
     assert cli.main(["run", "top_category", "--root", f"{data_dir}/sf0.001", "--out", f"{scratch}/top"]) == 0
     rows = spark.read.parquet(f"{scratch}/top").collect()
     assert len(rows) == 1 and rows[0].category is not None
+
+
+def test_failed_gate_prints_its_report_and_returns_nonzero(spark, data_dir, scratch, capsys):
+    assert cli.main(["run", "lake_daily_run", "--root", f"{data_dir}/sf0.001", "--out", f"{scratch}/report"]) == 1
+    assert "email_not_null" in capsys.readouterr().out

@@ -97,3 +97,9 @@ def test_warehouse_partitioned_read(spark, scratch):
     empty = spark.range(0).selectExpr("id AS customer_id")
     warehouse.replace_table(empty, url, "dim0", props)
     assert warehouse.read_table(spark, url, "dim0", props, partition_column="customer_id").count() == 0
+
+
+def test_csv_keeps_padding_quotes_and_line_breaks(spark, scratch):
+    rows = [(1, "  Ana "), (2, "two\nlines"), (3, 'a "quoted", name')]
+    files.write_csv(spark.createDataFrame(rows, "id long, name string"), f"{scratch}/names")
+    assert sorted(files.read_csv(spark, f"{scratch}/names", "id long, name string").collect()) == rows

@@ -29,12 +29,11 @@ def test_sort_merge_and_broadcast_give_same_rows_by_different_plans(spark, root)
     assert before == {k: spark.conf.get(k) for k in before}
 
 
-def test_broadcast_join_falls_back_when_too_big(spark):
+def test_broadcast_join_refuses_a_side_that_is_too_big(spark):
     left = spark.range(100).withColumnRenamed("id", "k")
     right = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.lit(1))
-    out = joins.broadcast_join(left, right, "k", max_rows=10)
-    assert "BroadcastHashJoin" not in formatted(out)
-    assert out.count() == 50
+    with pytest.raises(ValueError, match="over the limit"):
+        joins.broadcast_join(left, right, "k", max_bytes=100)
 
 
 def test_flagship_pushes_filters_and_prunes_columns(spark, root):

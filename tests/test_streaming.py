@@ -1,5 +1,6 @@
 """Streams over log folders and change records: restarts, file identity, tombstones, late lines."""
 
+import time
 import datetime as dt
 import json
 import os
@@ -121,13 +122,12 @@ def test_landing_rotates_files_every_500_records(spark, scratch):
     assert sum(sizes) == 1201 and max(sizes) <= 500
 
 
-def test_frozen_lookup_is_reused_until_refreshed(spark, scratch):
+def test_lookup_is_frozen_anew_at_every_start(spark, scratch):
     path = f"{scratch}/lookup"
     first = spark.createDataFrame([(1, "A")], "order_id bigint, category string")
     second = spark.createDataFrame([(1, "B"), (2, "C")], "order_id bigint, category string")
     assert log_stream.freeze_lookup(spark, first, path).collect() == [(1, "A")]
-    assert log_stream.freeze_lookup(spark, second, path).collect() == [(1, "A")]
-    assert sorted(log_stream.freeze_lookup(spark, second, path, refresh=True).collect()) == [(1, "B"), (2, "C")]
+    assert sorted(log_stream.freeze_lookup(spark, second, path).collect()) == [(1, "B"), (2, "C")]
 
 
 def test_watermark_finalises_windows_and_drops_very_late_lines(spark, scratch):
@@ -149,3 +149,15 @@ def test_watermark_finalises_windows_and_drops_very_late_lines(spark, scratch):
     sinks.drain(start())
     got = {r.window_start: r.n for r in sinks.read_updates(spark, out, ["window_start", "window_end", "category"]).collect()}
     assert got == {dt.datetime(2026, 1, 1, 0, 1): 1, dt.datetime(2026, 1, 1, 1, 0): 1}
+
+
+def test_streams_read_files_dated_long_before_the_newest(spark, scratch):
+    watch, out, ck = f"{scratch}/late", f"{scratch}/late-out", f"{scratch}/late-ck"
+    os.makedirs(watch)
+    for name, days in (("new", 0), ("old", 8)):
+        with open(f"{watch}/{name}.log", "w") as file:
+            file.write(name + "\n")
+        then = time.time() - days * 86400
+        os.utime(f"{watch}/{name}.log", (then, then))
+        sinks.start_append(log_stream.log_line_stream(spark, watch), out, ck, available_now=True).awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["new", "old"]
