@@ -17,8 +17,12 @@ from lakekit.llm.texts import text_bytes
 from lakekit.session import run_folder, shared_root
 from lakekit.streaming import sinks
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without the space that each of many small stores would set aside for its logs.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @F.pandas_udf(BinaryType())
@@ -38,15 +42,17 @@ def update_seen(arrivals: str, state: str, schema: str, spark) -> DataFrame:
     and ``group_size`` of all texts ever seen. Tasks count their own rows first, so the shuffle carries
     one row per digest and task however many copies there are.
     """
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         stream = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(arrivals)
         seen = stream.groupBy("digest").agg(F.max("row").alias("keeper"), F.count("*").alias("group_size"))
         query = sinks.start_updates(seen, f"{state}/groups", f"{state}/checkpoint", available_now=True)
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return sinks.read_updates(spark, f"{state}/groups", ["digest"])
 
 
