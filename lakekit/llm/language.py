@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -22,9 +22,19 @@ UNKNOWN = "und"
 GRAMS = (5, 4, 3, 2, 1)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    total = sum(counts.values(), np.ones(1))
-    return {k: np.log((c + 0.5) / total).astype(np.float32) for k, c in counts.items()}
+class Frequencies:
+    """Log frequency of each key in each language, as rows of one matrix."""
+
+    def __init__(self, keys: Iterable[str], counts: np.ndarray):
+        self.row: dict[str, int] = {}
+        rows = np.array([self.row.setdefault(key, len(self.row)) for key in keys], np.int64)
+        totals = np.zeros((len(self.row), counts.shape[1]))
+        np.add.at(totals, rows, counts)
+        self.logs = np.log((totals + 0.5) / (totals.sum(axis=0) + 1)).astype(np.float32)
+
+    def get(self, key: str) -> np.ndarray | None:
+        row = self.row.get(key)
+        return None if row is None else self.logs[row]
 
 
 class LanguageModel:
@@ -32,14 +42,12 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, dict[str, int]]):
         self.languages = sorted({lang for c in counts.values() for lang in c})
-        place = {lang: i for i, lang in enumerate(self.languages)}
-        words = {w: np.array([c.get(lang, 0) for lang in self.languages], float) for w, c in counts.items()}
-        grams = {n: defaultdict(lambda: np.zeros(len(place))) for n in GRAMS}
-        for word, c in words.items():
-            for n in GRAMS:
-                for gram in self._cut(word, n):
-                    grams[n][gram] += c
-        self.words, self.grams = _log_frequencies(words), {n: _log_frequencies(g) for n, g in grams.items()}
+        rows = np.array([[c.get(lang, 0) for lang in self.languages] for c in counts.values()], float).reshape(len(counts), len(self.languages))
+        self.words = Frequencies(counts, rows)
+        self.grams = {}
+        for n in GRAMS:
+            cut = [self._cut(word, n) for word in counts]
+            self.grams[n] = Frequencies((g for grams in cut for g in grams), np.repeat(rows, [len(grams) for grams in cut], axis=0))
 
     @staticmethod
     def _cut(word: str, n: int) -> list[str]:
@@ -76,7 +84,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(lang, w, n) for lang, c in counts.items() for w, n in c.items()], columns=["lang", "word", "n"])
 
 
-def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", max_docs: int = 10_000, max_words: int = 60_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", max_docs: int = 10_000, max_words: int = 40_000) -> LanguageModel:
     """Learn from a sample of about ``max_docs`` rows with a known language, keeping the ``max_words`` commonest words.
 
     Both bounds hold for any size of input, so the model fits in memory everywhere. Rows without a
