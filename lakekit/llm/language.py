@@ -10,6 +10,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,58 +23,66 @@ UNKNOWN = "und"
 GRAMS = (5, 4, 3, 2, 1)
 
 
-class Frequencies:
-    """Log frequency of each key in each language, as rows of one matrix."""
-
-    def __init__(self, keys: Iterable[str], counts: np.ndarray):
-        self.row: dict[str, int] = {}
-        rows = np.array([self.row.setdefault(key, len(self.row)) for key in keys], np.int64)
-        totals = np.zeros((len(self.row), counts.shape[1]))
-        np.add.at(totals, rows, counts)
-        self.logs = np.log((totals + 0.5) / (totals.sum(axis=0) + 1)).astype(np.float32)
-
-    def get(self, key: str) -> np.ndarray | None:
-        row = self.row.get(key)
-        return None if row is None else self.logs[row]
-
-
 class LanguageModel:
     """Log frequencies of words and n-grams in each language, from counts ``{word: {language: n}}``."""
 
     def __init__(self, counts: dict[str, dict[str, int]]):
         self.languages = sorted({lang for c in counts.values() for lang in c})
         rows = np.array([[c.get(lang, 0) for lang in self.languages] for c in counts.values()], float).reshape(len(counts), len(self.languages))
-        self.words = Frequencies(counts, rows)
+        #: Row 0 stands for what is not known at all and adds nothing.
+        self.logs = np.zeros((1, len(self.languages)), np.float32)
+        self.words = self._add(counts, rows)
         self.grams = {}
         for n in GRAMS:
             cut = [self._cut(word, n) for word in counts]
-            self.grams[n] = Frequencies((g for grams in cut for g in grams), np.repeat(rows, [len(grams) for grams in cut], axis=0))
+            self.grams[n] = self._add((g for grams in cut for g in grams), np.repeat(rows, [len(grams) for grams in cut], axis=0))
+
+    def _add(self, keys: Iterable[str], counts: np.ndarray) -> dict[str, int]:
+        """Append the log frequency of each key to the matrix; returns the keys' rows."""
+        row: dict[str, int] = {}
+        begin = len(self.logs)
+        at = np.array([row.setdefault(key, begin + len(row)) for key in keys], np.int64) - begin
+        totals = np.zeros((len(row), counts.shape[1]))
+        np.add.at(totals, at, counts)
+        self.logs = np.concatenate([self.logs, np.log((totals + 0.5) / (totals.sum(axis=0) + 1)).astype(np.float32)])
+        return row
 
     @staticmethod
     def _cut(word: str, n: int) -> list[str]:
         marked = f"<{word}>" if n > 1 else word
         return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
-    def vector(self, word: str) -> np.ndarray:
-        """What one word adds to each language's score; nothing if not even its letters are known."""
+    def _rows(self, word: str) -> list[int]:
+        """The row of a known word, else those of its longest known n-grams."""
         if (known := self.words.get(word)) is not None:
-            return known
-        for n in GRAMS:
-            if found := [g for gram in self._cut(word[:64], n) if (g := self.grams[n].get(gram)) is not None]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            return [known]
+        for n, row_of in self.grams.items():
+            if found := [row for gram in self._cut(word[:64], n) if (row := row_of.get(gram)) is not None]:
+                return found
+        return [0]
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """What each of one or more words adds to each language's score: the mean of its rows."""
+        rows = list(map(self._rows, words))
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        found = self.logs[np.fromiter(chain.from_iterable(rows), np.int64)]
+        return np.add.reduceat(found, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
 
     @cached_property
     def vectors(self) -> WordVectors:
-        return WordVectors(self.vector, len(self.languages))
+        return WordVectors(self.word_scores, len(self.languages))
 
-    def best(self, words: list[str]) -> tuple[str, float]:
-        """The likeliest language of lower-case words and its probability; `und` and 0 without words."""
-        if not words or not self.languages:
+    def likeliest(self, scores: np.ndarray) -> tuple[str, float]:
+        """The best language and its probability, from the scores of a text's words; `und` and 0 without words."""
+        if not scores.size:
             return UNKNOWN, 0.0
-        scores = self.vectors.of(words).sum(axis=0, dtype=np.float64)
-        i = int(scores.argmax())
-        return self.languages[i], 1 / math.fsum(np.exp(scores - scores[i]))
+        total = scores.sum(axis=0, dtype=np.float64)
+        i = int(total.argmax())
+        return self.languages[i], 1 / math.fsum(np.exp(total - total[i]))
+
+    def best(self, words: list[str]) -> tuple[str, float]:
+        """The likeliest language of lower-case words and its probability."""
+        return self.likeliest(self.vectors.of(words))
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -36,27 +36,25 @@ def bounded_sample(rows: DataFrame, id_column: str, at_most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 30)) < int(at_most / n * (1 << 30)))
 
 
-class WordVectors(dict):
-    """Row numbers of words in a growing matrix; a word's vector is computed when it is first met."""
+class WordVectors:
+    """Vectors of words as rows of a growing matrix, computed when a word is first met."""
 
-    def __init__(self, vector: Callable[[str], np.ndarray], width: int, limit: int = 300_000):
-        super().__init__()
-        self.vector, self.limit, self.rows = vector, limit, np.empty((1024, width), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        i = len(self)
-        if i == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
-        self.rows[i] = self.vector(word)
-        self[word] = i
-        return i
+    def __init__(self, vectors: Callable[[list[str]], np.ndarray], width: int, limit: int = 300_000):
+        self.vectors, self.limit = vectors, limit
+        self.row: dict[str, int] = {}
+        self.rows = np.empty((1024, width), np.float32)
 
     def of(self, words: list[str]) -> np.ndarray:
         """One row for each word; what earlier texts left is forgotten once it exceeds the limit."""
-        if len(self) > self.limit:
-            self.clear()
-        index = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.rows[index]
+        if len(self.row) > self.limit:
+            self.row.clear()
+        if new := list(set(words).difference(self.row)):
+            begin, end = len(self.row), len(self.row) + len(new)
+            if end > len(self.rows):
+                self.rows = np.concatenate([self.rows, np.empty((end, self.rows.shape[1]), np.float32)])
+            self.rows[begin:end] = self.vectors(new)
+            self.row.update(zip(new, range(begin, end)))
+        return self.rows[np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))]
 
 
 def row_place(docs: DataFrame) -> list[Column]:
