@@ -13,7 +13,7 @@ never change which image wins.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from lakekit import schemas
 from lakekit.functions import dates, text
 from lakekit.operators import dedupe
+from lakekit.operators.components import connected_components
+from lakekit.session import shared_root
 from lakekit.sources import files
 
 # Topics of the shop database's change feed are named <prefix>.<schema>.<table>.
@@ -235,6 +237,23 @@ def customers_by_month(dim: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_accounts(changes: DataFrame) -> DataFrame:
+    """Current customers with ``person_id``, the smallest id among accounts linked by e-mail or phone, and their number.
+
+    Phones are compared by their digits. Missing and empty contacts link nobody. Each account is linked to
+    the smallest id with the same contact, so a contact shared by many adds one link for each of them.
+    """
+    shared_root(changes.sparkSession)
+    spec = replace(CUSTOMERS, row_fields=(*CUSTOMERS.row_fields, "phone"))
+    accounts = processing(changes, spec).select("id", "email", F.regexp_replace("phone", "[^0-9]", "").alias("phone")).checkpoint()
+    contacts = accounts.unpivot("id", ["email", "phone"], "kind", "contact").where("contact <> ''")
+    first = contacts.groupBy("kind", "contact").agg(F.min("id").alias("first"))
+    groups = connected_components(contacts.join(first, ["kind", "contact"]), "id", "first").withColumnRenamed("node", "id")
+    persons = accounts.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("person_id"))
+    sizes = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return persons.join(sizes, "person_id").select("id", "person_id", "accounts")
+
+
 def capture_lag(records: DataFrame) -> DataFrame:
     """Per topic and UTC day of capture: records, and the minimum, mean and maximum lag in
     milliseconds between capture (``ts_ms`` in the envelope) and the broker's record time.

@@ -227,6 +227,11 @@ def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
     return cdc.email_domain_counts(_lazy_processing(spark, root))
 
 
+def duplicate_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Current customers grouped into persons by shared e-mail addresses and phone numbers."""
+    return cdc.duplicate_accounts(_lazy_changes(spark, root))
+
+
 def change_capture_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per change topic and day, how long records took from capture to the broker."""
     return cdc.capture_lag(_records(spark, root))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakekit.functions import text
 
@@ -16,7 +17,7 @@ from lakekit.functions import text
 SPREAD = 16
 
 # Patterns of the log line's fields.
-LEVEL_PATTERN = r"^(\S+) (\S+) (\S+)\s+order_id="
+LEVEL_PATTERN = r"^\S+ \S+ (\S+)\s+order_id="
 ORDER_ID_PATTERN = r"order_id=(\d+)"
 EVENT_PATTERN = r"event=([A-Za-z0-9_]*)"
 MESSAGE_PATTERN = r'(?s)message="(.*)"'
@@ -28,7 +29,7 @@ def parse_fields(value) -> list:
     v = F.col(value) if isinstance(value, str) else value
     return [
         F.try_to_timestamp(F.substring(v, 1, 19), F.lit(TIME_FORMAT)).alias("ts"),
-        text.regex_capture(v, LEVEL_PATTERN, 3).alias("level"),
+        text.regex_capture(v, LEVEL_PATTERN, 1).alias("level"),
         F.regexp_extract(v, ORDER_ID_PATTERN, 1).try_cast("bigint").alias("order_id"),
         text.regex_capture(v, EVENT_PATTERN, 1).alias("event"),
         text.regex_capture(v, MESSAGE_PATTERN, 1).alias("message"),
@@ -118,6 +119,29 @@ def outcomes_by_category(outcomes: DataFrame, categories: DataFrame) -> DataFram
     )
 
 
+def delivery_times(parsed: DataFrame) -> DataFrame:
+    """Per delivered order, the ``seconds`` from its first CREATED line to its first DELIVERED line at or after that."""
+    lines = parsed.where(F.col("order_id").isNotNull() & F.col("ts").isNotNull())
+    created = lines.where("event = 'CREATED'").groupBy("order_id").agg(F.min("ts").alias("created"))
+    delivered = lines.where("event = 'DELIVERED'").select("order_id", "ts").distinct()
+    seconds = F.unix_seconds(F.min("ts")) - F.unix_seconds(F.min("created"))
+    return delivered.join(created, "order_id").where("ts >= created").groupBy("order_id").agg(seconds.alias("seconds"))
+
+
+def delivery_times_by(times: DataFrame, by: str) -> DataFrame:
+    """Deliveries, median and 90th percentile in minutes per ``by``: the smallest time that so many orders do not exceed.
+
+    Equal times are counted first, so a group with a third of all orders is ranked over its different times only.
+    """
+    group = Window.partitionBy(by)
+    reached = F.sum("n").over(group.orderBy("seconds"))
+    ranked = times.groupBy(by, "seconds").agg(F.count(F.lit(1)).alias("n")).select(by, "seconds", reached.alias("reached"), F.sum("n").over(group).alias("deliveries"))
+
+    def minutes(percent: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("deliveries") * percent, F.col("seconds"))) / 60
+
+    return ranked.groupBy(by).agg(F.max("deliveries").alias("deliveries"), minutes(50).alias("median_minutes"), minutes(90).alias("p90_minutes"))
+
 
 # Length of the period each log file covers.
 LOG_PERIOD_SECONDS = 2 * 60 * 60

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakekit.functions import numbers
-from lakekit.operators import dedupe
+from lakekit.operators import dedupe, ranks
+from lakekit.session import shared_root
 
 ENRICHED_COLUMNS = [
     "order_id",
@@ -187,6 +188,44 @@ def order_categories(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return orders.join(listing, "product_id", "left").select("order_id", "category")
 
 
+def customer_scores(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per known customer with orders: latest order date, orders and total amount, each also scored 1 to 5.
+
+    Orders are reduced to one row per customer before the join, so a customer with a third of them costs
+    one row per task.
+    """
+    shared_root(purchases.sparkSession)
+    bought = orders_with_customer(purchases).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("order_count"),
+        numbers.money_sum("amount").alias("total_amount"),
+    )
+    buyers = bought.join(shoppers.select("customer_id"), "customer_id", "left_semi").checkpoint()
+    return buyers.select(
+        "*",
+        ranks.quantile_score(buyers, "last_order_date").alias("recency_score"),
+        ranks.quantile_score(buyers, "order_count").alias("frequency_score"),
+        ranks.quantile_score(buyers, "total_amount").alias("monetary_score"),
+    )
+
+
+def checked_orders(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct order with ``reasons``: the rules that it breaks in alphabetical order, empty for a sound order."""
+    customers = shoppers.select("customer_id", F.lit(True).alias("customer_known")).distinct()
+    listed = products.select("product_id", F.lit(True).alias("product_known")).distinct()
+    orders = distinct_orders(purchases).join(customers, "customer_id", "left").join(listed, "product_id", "left")
+    broken = {
+        "amount_invalid": F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") < 0),
+        "customer_missing": F.col("customer_id").isNull(),
+        "customer_unknown": F.col("customer_id").isNotNull() & F.col("customer_known").isNull(),
+        "date_missing": F.col("order_date").isNull(),
+        "product_unknown": F.col("product_known").isNull(),
+        "quantity_invalid": F.col("quantity").isNull() | (F.col("quantity") < 1),
+    }
+    reasons = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in broken.items()]))
+    return orders.select(*purchases.columns, reasons.alias("reasons"))
+
+
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in the given total order, numbered from 1.
 

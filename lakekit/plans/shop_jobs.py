@@ -74,6 +74,33 @@ def enrich_orders_sql(spark: SparkSession, root: str) -> DataFrame:
     return files.sql_on_views(spark, views, ENRICH_ORDERS_SQL)
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Buying customers scored 1 to 5 on how recently, how often and for how much they ordered."""
+    purchases, shoppers = _tables(spark, root, "purchases", "shoppers")
+    return shop.customer_scores(purchases, shoppers)
+
+
+def split_orders(spark: SparkSession, checked: DataFrame, clean: str, quarantine: str) -> DataFrame:
+    """Write sound orders to ``clean`` and the others with their reasons to ``quarantine``, replacing both.
+
+    Returns, from what was written, each order's id, whether it was accepted, and the reasons.
+    """
+    session.shared_root(spark)
+    checked = checked.checkpoint()
+    sound = F.size("reasons") == 0
+    files.write_parquet(checked.where(sound).drop("reasons"), clean)
+    files.write_parquet(checked.where(~sound), quarantine)
+    accepted = files.read_parquet(spark, clean).select("order_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons"))
+    return accepted.union(files.read_parquet(spark, quarantine).select("order_id", F.lit(False), "reasons"))
+
+
+def order_export_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Check every exported order; sound ones go to a clean layer, the others with their reasons to quarantine."""
+    folder = session.run_folder(spark, "order-checks")
+    checked = shop.checked_orders(*_tables(spark, root, "purchases", "shoppers", "products"))
+    return split_orders(spark, checked, f"{folder}/clean", f"{folder}/quarantine")
+
+
 def sales_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Sales total, average order value and order count per customer city."""
     return shop.sales_by(_enriched(spark, root), "city")
