@@ -7,14 +7,15 @@ seeds give others. Whatever was skipped, the pieces spell the text, and decoding
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterable
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from operator import add
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -24,15 +25,15 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: While merging, a space stands as its sign; a sign in the text itself stands as a surrogate, which no piece has, and is spelt in bytes.
 SWAP, SPELT = {" ": SPACE, SPACE: "\ud800"}, {"\ud800": SPACE}
-#: Merges never cross these parts: letters or other characters, with the spaces before them.
-PARTS = regex.compile(r" *+[\p{L}\p{M}]++| *+[^\p{L}\p{M} ]++| ++")
+#: Merges never cross these parts: letters or other characters, with the spaces before them. The raised two counts as no letter, since it is merged with signs.
+PARTS = re.compile(r" *+[^\W\d_²]++| *+(?:[^\w ]|[\d_²])++| ++")
 #: The same for models with pieces that mix letters and other characters.
-MIXED_PARTS = regex.compile(r" *+[^ ]++| ++")
-MIXED = regex.compile(r"[\p{L}\p{M}][^\p{L}\p{M}]|[^\p{L}\p{M}▁][\p{L}\p{M}]")
+MIXED_PARTS = re.compile(r" *+[^ ]++| ++")
+MIXED = re.compile(r"[^\W\d_²](?:\W|[\d_²])|(?:[^\w▁]|[\d_²])[^\W\d_²]")
 
 
 class Segmentations(dict):
-    """Ids of each part under one variant, computed once; parts over 64 characters are not kept.
+    """Ids of each part under one variant as packed integers, computed once; parts over 64 characters are not kept.
 
     Only parts of up to ``short`` characters differ between variants: they make up most of any text,
     while longer ones are too many to be merged anew for each variant.
@@ -44,10 +45,10 @@ class Segmentations(dict):
         super().__init__()
         self.codec, self.variant, self.common = codec, variant, common
 
-    def __missing__(self, part: str) -> list[int]:
+    def __missing__(self, part: str) -> bytes:
         if self.common is not None and len(part) > self.short:
             return self.common[part]
-        ids = self.codec.merge(part, self.variant)
+        ids = array("i", self.codec.merge(part, self.variant)).tobytes()
         if len(part) <= 64:
             self[part] = ids
         return ids
@@ -60,7 +61,7 @@ class PieceCodec:
     ``variants`` ways to split the short words.
     """
 
-    limit = 700_000
+    limit = 1_000_000
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4):
         self.model, self.dropout, self.seed, self.variants = model, dropout, seed, variants
@@ -102,7 +103,7 @@ class PieceCodec:
         symbols.append("")
         after, before = list(range(1, n + 1)), list(range(-1, n))
         #: The piece that each symbol would form with the next one; an agenda entry that differs is out of date.
-        now = [a + b for a, b in zip(symbols, symbols[1:])]
+        now = list(map(add, symbols, symbols[1:]))
         now[n - 1] = ""
         agenda = [(found[0], i, pair) for i, pair in enumerate(now) if (found := piece_of(pair))]
         heapify(agenda)
@@ -145,10 +146,11 @@ class PieceCodec:
         """Ids of a whole text; the empty text has none. ``key`` chooses among the variants."""
         if not text:
             return np.empty(0, np.int32)
-        if len(self.known[0]) > self.limit:
-            self.known[0].clear()
+        if sum(map(len, self.known)) > self.limit:
+            for known in self.known:
+                known.clear()
         variant = xxhash.xxh32_intdigest(str(key), self.seed & 0xFFFFFFFF) % self.variants if self.dropout else 0
-        return np.fromiter(chain.from_iterable(map(self.known[variant].__getitem__, self.parts.findall(" " + text))), np.int32)
+        return np.frombuffer(b"".join(map(self.known[variant].__getitem__, self.parts.findall(" " + text))), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the ids were made from."""
