@@ -44,9 +44,8 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document with a tenth of the merges skipped, and whether they decode to the text."""
     codec = pieces.load_codec(_tokenizer("piece_bpe_32k.model", tokenizer_dir), dropout=0.1, seed=1)
-    encoded = table(spark, root, "documents").select("doc_id", "text", pieces.encode_text(spark, F.col("text"), F.col("doc_id"), codec).alias("pieces"))
-    decoded = pieces.decode_text(spark, F.col("pieces"), codec)
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), (decoded == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = table(spark, root, "documents").select("doc_id", pieces.encode_and_check(spark, F.col("text"), F.col("doc_id"), codec).alias("encoded"))
+    return encoded.select("doc_id", "encoded.pieces", F.size("encoded.pieces").alias("n_pieces"), "encoded.lossless")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,7 @@ class PieceCodec:
     ``variants`` ways to split the short words.
     """
 
-    limit = 1_000_000
+    limit = 700_000
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4):
         self.model, self.dropout, self.seed, self.variants = model, dropout, seed, variants
@@ -174,6 +174,22 @@ def encode_text(spark: SparkSession, text: Column, key: Column, codec: PieceCode
     return encode(F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
 
 
+def encode_and_check(spark: SparkSession, text: Column, key: Column, codec: PieceCodec) -> Column:
+    """A struct of ``pieces``, as by ``encode_text``, and ``lossless``: whether they decode to the text.
+
+    Both steps run in one task, so neither texts nor ids travel to a second Python process.
+    """
+    shared = spark.sparkContext.broadcast(codec)
+
+    @F.pandas_udf("pieces array<int>, lossless boolean")
+    def encode(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        pieces = [shared.value.encode(t, k) for t, k in zip(texts, keys)]
+        lossless = [shared.value.decode(ids.tolist()) == t for ids, t in zip(pieces, texts)]
+        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
+
+    return encode(F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
+
+
 def decode_text(spark: SparkSession, ids: Column, codec: PieceCodec) -> Column:
     """The texts that piece ids stand for; null ids give the empty text."""
     shared = spark.sparkContext.broadcast(codec)
