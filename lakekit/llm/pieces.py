@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from operator import add
@@ -182,10 +182,13 @@ def encode_and_check(spark: SparkSession, text: Column, key: Column, codec: Piec
     shared = spark.sparkContext.broadcast(codec)
 
     @F.pandas_udf("pieces array<int>, lossless boolean")
-    def encode(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        pieces = [shared.value.encode(t, k) for t, k in zip(texts, keys)]
-        lossless = [shared.value.decode(ids.tolist()) == t for ids, t in zip(pieces, texts)]
-        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, keys in batches:
+            for i in range(0, len(texts), 500):  # the ids of many texts take far more room than the texts
+                some = texts.iloc[i : i + 500]
+                pieces = [shared.value.encode(t, k) for t, k in zip(some, keys.iloc[i : i + 500])]
+                lossless = [shared.value.decode(ids.tolist()) == t for ids, t in zip(pieces, some)]
+                yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
 
     return encode(F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
 
