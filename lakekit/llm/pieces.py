@@ -163,13 +163,21 @@ def load_codec(model_file: str, dropout: float = 0.0, seed: int = 0, variants: i
         return PieceCodec(file.read(), dropout, seed, variants)
 
 
+def _runs(batches: Iterator[tuple[pd.Series, pd.Series]], size: int = 500) -> Iterator[tuple[pd.Series, pd.Series]]:
+    """Batches of texts and keys in short runs, since the ids of many texts take far more room than the texts."""
+    for texts, keys in batches:
+        for i in range(0, len(texts), size):
+            yield texts.iloc[i : i + size], keys.iloc[i : i + size]
+
+
 def encode_text(spark: SparkSession, text: Column, key: Column, codec: PieceCodec) -> Column:
     """Piece ids of whole texts (null and empty: none); ``key`` is any column that tells texts apart."""
     shared = spark.sparkContext.broadcast(codec)
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series, keys: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t, k) for t, k in zip(texts, keys)], dtype=object)
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, keys in _runs(batches):
+            yield pd.Series([shared.value.encode(t, k) for t, k in zip(texts, keys)], dtype=object)
 
     return encode(F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
 
@@ -183,12 +191,10 @@ def encode_and_check(spark: SparkSession, text: Column, key: Column, codec: Piec
 
     @F.pandas_udf("pieces array<int>, lossless boolean")
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, keys in batches:
-            for i in range(0, len(texts), 500):  # the ids of many texts take far more room than the texts
-                some = texts.iloc[i : i + 500]
-                pieces = [shared.value.encode(t, k) for t, k in zip(some, keys.iloc[i : i + 500])]
-                lossless = [shared.value.decode(ids.tolist()) == t for ids, t in zip(pieces, some)]
-                yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
+        for texts, keys in _runs(batches):
+            pieces = [shared.value.encode(t, k) for t, k in zip(texts, keys)]
+            lossless = [shared.value.decode(ids.tolist()) == t for ids, t in zip(pieces, texts)]
+            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
 
     return encode(F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
 
