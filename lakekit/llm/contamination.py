@@ -3,11 +3,12 @@
 A random walk over a window's words (the CGK embedding) turns edits into differing positions: both texts
 are copied word by word, each word repeated or not as a shared random bit for the step and the word says,
 so two walks fall into step again after an edit. Windows as long as an item are embedded, a few positions
-are sampled as a key, and equal keys make a candidate. Several walks reach the wanted recall; every
-candidate's edit distance is then computed in full.
+are sampled as a key, and equal keys make a candidate. Several walks reach the wanted recall. Words left out
+or put in make a passage shorter or longer than its item, so each candidate is compared in full with every
+stretch of the words in and around its window.
 
-Counting word triples of the items first leaves out windows that cannot be within the distance: each
-edit destroys three of an item's triples at most. That loses no match.
+Counting word triples of the items first leaves out windows where no passage within the distance can begin:
+each edit destroys three of an item's triples at most. That loses no match.
 """
 
 from __future__ import annotations
@@ -28,21 +29,35 @@ from lakekit.llm.texts import whole_text
 GRAM = 3
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Words to insert, delete or replace to turn one sequence into the other (bit-parallel)."""
+def edit_distances(a: np.ndarray, b: np.ndarray, anywhere: bool = False) -> list[int]:
+    """Words to insert, delete or replace to turn one sequence into each beginning of the other (bit-parallel).
+
+    With ``anywhere``, into whichever stretch that ends at the same word fits best.
+    """
     where: dict[int, int] = defaultdict(int)
     for i, word in enumerate(a.tolist()):
         where[word] |= 1 << i
-    full, top = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    full, top, first = (1 << len(a)) - 1, 1 << (len(a) - 1), int(not anywhere)
     plus, minus, distance = full, 0, len(a)
+    distances = [distance]
     for word in b.tolist():
         equal = where.get(word, 0)
         zero = (((equal & plus) + plus) ^ plus) | equal | minus
         up, down = minus | (~(zero | plus) & full), plus & zero
         distance += bool(up & top) - bool(down & top)
-        up, down = (up << 1 | 1) & full, (down << 1) & full
+        distances.append(distance)
+        up, down = (up << 1 | first) & full, (down << 1) & full
         plus, minus = down | (~(zero | up) & full), up & zero
-    return distance
+    return distances
+
+
+def closest_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
+    """Edits, first word and number of words of the stretch of a text that is closest to an item, the first and shortest of equals."""
+    ends = edit_distances(item, text, anywhere=True)
+    edits = min(ends)
+    end = ends.index(edits)
+    n = edit_distances(item[::-1], text[:end][::-1]).index(edits)
+    return edits, end - n, n
 
 
 class ItemIndex:
@@ -115,15 +130,15 @@ class ItemIndex:
         return table
 
     def _starts(self, places: np.ndarray, n: int) -> np.ndarray:
-        """Where windows of n words begin that hold enough of the triples found at these places."""
-        needed = n - GRAM + 1 - GRAM * self.edits(n)
+        """Where passages may begin that hold enough of the triples found at these places, with as many words more than n as edits allow."""
+        needed, reach = n - GRAM + 1 - GRAM * self.edits(n), n + self.edits(n) - GRAM
         first, last = places[: max(len(places) - needed + 1, 0)], places[needed - 1 :]
-        together = last - first <= n - GRAM
-        spans = zip((last[together] - (n - GRAM)).tolist(), (first[together] + 1).tolist())
+        together = last - first <= reach
+        spans = zip((last[together] - reach).tolist(), (first[together] + 1).tolist())
         return np.unique(np.concatenate([np.empty(0, np.int64), *(np.arange(max(a, 0), b) for a, b in spans)]))
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
-        """The best window for each item in each text: number of the text, item, first word, number of words, edits.
+        """The closest passage for each item in each text: number of the text, item, first word, number of words, edits.
 
         The texts are searched as one sequence, with so many empty places after each that no window
         reaches the next text.
@@ -133,6 +148,7 @@ class ItemIndex:
         gap = max(self.keys)
         split = [text.lower().split() for text in texts]
         begins = np.cumsum([0] + [len(words) + gap for words in split])
+        ends = begins[:-1] + np.array([len(words) for words in split], np.int64)
         words = np.zeros(begins[-1], np.int64)
         for begin, own in zip(begins.tolist(), split):
             words[begin : begin + len(own)] = np.fromiter(map(self.codes.get, own, repeat(0)), np.int64, len(own))
@@ -145,6 +161,9 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for n, walks in self.keys.items():
             starts = self._starts(places[(lengths >> np.uint64(n % 64) & np.uint64(1)).astype(bool)], n)
+            docs = np.searchsorted(begins, starts, "right") - 1
+            inside = starts < ends[docs]
+            starts, docs = starts[inside], docs[inside]
             if not len(starts):
                 continue
             windows = np.lib.stride_tricks.sliding_window_view(words, n)[starts]
@@ -152,12 +171,13 @@ class ItemIndex:
             for items, keys in zip(walks, self.keys_of(windows).T.tolist()):
                 candidates.update((i, row) for row, key in enumerate(keys) if key in items for i in items[key])
             for i, row in candidates:
-                distance = edit_distance(self.items[i][1], windows[row])
-                doc = int(np.searchsorted(begins, starts[row], "right")) - 1
-                hit = (distance, int(starts[row] - begins[doc]), n)
-                if distance <= self.edits(n) and hit < best.get((doc, i), (n + 1,)):
+                doc, around = int(docs[row]), self.edits(n)
+                begin, end = max(starts[row] - around, begins[doc]), min(starts[row] + n + around, ends[doc])
+                distance, start, size = closest_stretch(self.items[i][1], words[begin:end])
+                hit = (distance, int(begin - begins[doc]) + start, size)
+                if distance <= around and hit < best.get((doc, i), (n + 1,)):
                     best[doc, i] = hit
-        return [(doc, self.items[i][0], start, n, distance) for (doc, i), (distance, start, n) in sorted(best.items())]
+        return [(doc, self.items[i][0], start, size, distance) for (doc, i), (distance, start, size) in sorted(best.items())]
 
 
 def _portions(texts: list[str], characters: int) -> Iterator[tuple[int, list[str]]]:
