@@ -2,18 +2,24 @@
 
 A small network sees two words on either side of every position and gives the probability of the word
 that stands there; a text's score is the sum of the logarithms. Words are counted over the whole corpus.
-Every partition then trains a copy of the network on its share of texts, and the copies are averaged,
+The commonest have probabilities of their own. Any other word is first predicted as such and then spelt,
+letter by letter, so an odd word costs more than one that is merely rare. Every partition then trains a copy of the network on its share of texts, and the copies are averaged,
 so what is learnt grows with the corpus while the network keeps its size.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lakekit.llm.texts import WORD, whole_text
 
@@ -24,6 +30,10 @@ CLASSES = 64
 SIZE = CLASSES * CLASSES
 #: Word numbers for what lies beyond a text and for all words outside the vocabulary.
 EDGE, OTHER = 0, 1
+#: Letters that the spelling looks at: one and up to three before it.
+REACH = 4
+#: How many characters there are: any may follow, however rarely.
+CHARACTERS = 0x110000
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -31,24 +41,82 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _letter_runs(word: str) -> list[str]:
+    """For each letter and the end of a word, the letter with those before it."""
+    marked = f"<{word}>"
+    return [marked[max(0, i - REACH) : i] for i in range(2, len(marked) + 1)]
+
+
+class Spelling:
+    """Log-probabilities of words from counts of letter runs, shorter runs standing in for those not met (Witten-Bell)."""
+
+    limit = 300_000
+
+    def __init__(self, counts: dict[str, int]):
+        total, kinds = defaultdict(int), defaultdict(int)
+        for run, n in counts.items():
+            total[run[:-1]] += n
+            kinds[run[:-1]] += 1
+        #: What is left after each run of letters for those that never followed it.
+        self.rest = {before: math.log(kinds[before] / (total[before] + kinds[before])) for before in total}
+        self.logs: dict[str, float] = {}
+        for run in sorted(counts, key=len):
+            before = run[:-1]
+            shorter = math.exp(self._log(run[1:])) if before else 1 / CHARACTERS
+            self.logs[run] = math.log((counts[run] + kinds[before] * shorter) / (total[before] + kinds[before]))
+        self.known: dict[str, float] = {}
+
+    def __getstate__(self):
+        return self.__dict__ | {"known": {}}
+
+    def _log(self, run: str) -> float:
+        left = 0.0
+        while run:
+            if (found := self.logs.get(run)) is not None:
+                return left + found
+            left += self.rest.get(run[:-1], 0.0)
+            run = run[1:]
+        return left - math.log(CHARACTERS)
+
+    def log_probability(self, words: list[str]) -> float:
+        """The sum over words; each is spelt once and then remembered."""
+        if len(self.known) > self.limit:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            self.known[word] = sum(map(self._log, _letter_runs(word)))
+        return math.fsum(map(self.known.__getitem__, words))
+
+
+def _by_class(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings words of one class together, and where each class then lies."""
+    order = np.argsort(words.astype(np.uint16), kind="stable")
+    ends = np.searchsorted(words[order], np.arange(0, SIZE + 1, CLASSES)).tolist()
+    return order, [(c, slice(a, b)) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+
+
 class WindowNetwork:
     """Weights as rows of one matrix: a context vector per position and word, then the classes, then the words."""
 
-    def __init__(self, words: list[str], weights: np.ndarray | None = None, dim: int = 16, seed: int = 0):
-        self.words = words
+    def __init__(self, words: list[str], weights: np.ndarray | None = None, dim: int = 16, seed: int = 0, spelling: Spelling | None = None):
+        self.words, self.spelling = words, spelling or Spelling({})
         rows = len(AROUND) * SIZE + CLASSES + SIZE
         self.weights = np.random.default_rng(seed).normal(0, 0.1, (rows, dim)).astype(np.float32) if weights is None else weights
 
     def __getstate__(self):
-        return {"words": self.words, "weights": self.weights}
+        return {"words": self.words, "weights": self.weights, "spelling": self.spelling}
 
     @cached_property
     def numbers(self) -> dict[str, int]:
         return {word: i for i, word in enumerate(self.words, OTHER + 1)}
 
     def encode(self, text: str) -> np.ndarray:
-        known = self.numbers.get
-        return np.array([known(w, OTHER) for w in WORD.findall(text.lower())], np.int64)
+        return self.encode_and_spell(text, spell=False)[0]
+
+    def encode_and_spell(self, text: str, spell: bool = True) -> tuple[np.ndarray, float]:
+        """Numbers of a text's words, and the log-probability of how those outside the vocabulary are spelt."""
+        words, numbers = WORD.findall(text.lower()), self.numbers
+        encoded = np.fromiter(map(numbers.get, words, repeat(OTHER)), np.int64, len(words))
+        return encoded, self.spelling.log_probability([w for w in words if w not in numbers]) if spell else 0.0
 
     def contexts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The words of all texts, and for each the rows of the context vectors around it."""
@@ -59,7 +127,7 @@ class WindowNetwork:
         return joined[at], np.stack([joined[at + j] + k * SIZE for k, j in enumerate(AROUND)], axis=1)
 
     def _hidden(self, rows: np.ndarray) -> np.ndarray:
-        hidden = np.tanh(self.weights[rows].sum(axis=1))
+        hidden = np.tanh(sum(self.weights[at] for at in rows.T))
         hidden[:, -1] = 1  # stands for the bias
         return hidden
 
@@ -68,37 +136,44 @@ class WindowNetwork:
         outputs = self.weights[len(AROUND) * SIZE :]
         return outputs[:CLASSES], outputs[CLASSES:].reshape(CLASSES, CLASSES, -1)
 
+    def _within_classes(self, hidden: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
+        """Log-probability of each member of the class that a word is in."""
+        scores, members = np.empty((len(hidden), CLASSES), np.float32), self._outputs[1]
+        for c, at in groups:
+            np.matmul(hidden[at], members[c].T, out=scores[at])
+        return _log_softmax(scores)
+
     def log_probabilities(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability given its surroundings."""
-        hidden, (classes, members) = self._hidden(rows), self._outputs
-        own = words // CLASSES
-        result = _log_softmax(hidden @ classes.T)[np.arange(len(words)), own]
-        for c in np.unique(own):
-            at = np.flatnonzero(own == c)
-            result[at] += _log_softmax(hidden[at] @ members[c].T)[np.arange(len(at)), words[at] % CLASSES]
+        order, groups = _by_class(words)
+        words, hidden, each = words[order], self._hidden(rows[order]), np.arange(len(words))
+        result = np.empty(len(words), np.float32)
+        result[order] = _log_softmax(hidden @ self._outputs[0].T)[each, words // CLASSES] + self._within_classes(hidden, groups)[each, words % CLASSES]
         return result
 
     def learn(self, words: np.ndarray, rows: np.ndarray, squares: np.ndarray, rate: float = 0.1) -> None:
         """One step on a batch of words, each weight slowed down by its past gradients (``squares``)."""
+        order, groups = _by_class(words)
+        words, rows, each = words[order], rows[order], np.arange(len(words))
         hidden, (classes, members) = self._hidden(rows), self._outputs
-        gradient = np.zeros_like(self.weights)
-        outputs = gradient[len(AROUND) * SIZE :]
-        own = words // CLASSES
+        outputs = np.zeros((CLASSES + SIZE, hidden.shape[1]), np.float32)
         error = np.exp(_log_softmax(hidden @ classes.T))
-        error[np.arange(len(words)), own] -= 1
+        error[each, words // CLASSES] -= 1
         outputs[:CLASSES] = error.T @ hidden
         back = error @ classes
-        for c in np.unique(own):
-            at = np.flatnonzero(own == c)
-            error = np.exp(_log_softmax(hidden[at] @ members[c].T))
-            error[np.arange(len(at)), words[at] % CLASSES] -= 1
-            outputs[CLASSES * (c + 1) : CLASSES * (c + 2)] = error.T @ hidden[at]
-            back[at] += error @ members[c]
+        error = np.exp(self._within_classes(hidden, groups))
+        error[each, words % CLASSES] -= 1
+        for c, at in groups:
+            outputs[CLASSES * (c + 1) : CLASSES * (c + 2)] = error[at].T @ hidden[at]
+            back[at] += error[at] @ members[c]
         back *= 1 - hidden**2
-        for k in range(len(AROUND)):
-            np.add.at(gradient, rows[:, k], back)
-        squares += gradient**2
-        self.weights -= rate * gradient / np.sqrt(squares + 1e-6)
+        seen = rows.ravel().astype(np.uint16)
+        order = np.argsort(seen, kind="stable")
+        met, begins = np.unique(seen[order], return_index=True)
+        inputs = np.add.reduceat(back[order // len(AROUND)], begins, axis=0)
+        for at, gradient in ((met, inputs), (slice(len(AROUND) * SIZE, None), outputs)):
+            squares[at] += gradient**2
+            self.weights[at] -= rate * gradient / np.sqrt(squares[at] + 1e-6)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -112,11 +187,35 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def learn_spelling(counts: DataFrame, common: list[str], at_most: int = 200_000) -> Spelling:
+    """Learn from the words outside the vocabulary as often as they occur, and from each ``common`` one once.
+
+    The ``at_most`` commonest letter runs are kept, so the size is bounded; rarer ones go by shorter runs.
+    """
+    shared = counts.sparkSession.sparkContext.broadcast(set(common))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = Counter()
+            for word, n in zip(batch["word"], batch["n"].tolist()):
+                n = 1 if word in shared.value else n
+                for run in _letter_runs(word):
+                    for i in range(len(run)):
+                        runs[run[i:]] += n
+            yield pd.DataFrame({"run": list(runs), "n": list(runs.values())}).astype({"run": object, "n": np.int64})
+
+    runs = counts.mapInPandas(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return Spelling({r["run"]: r["n"] for r in runs.orderBy(F.desc("n"), F.length("run"), "run").limit(at_most).collect()})
+
+
 def learn_network(docs: DataFrame, text: str = "text", share: float = 0.1, batch: int = 2048, dim: int = 16) -> WindowNetwork:
     """Count the words of all texts, then train on ``share`` of the texts of every partition and average the copies."""
     spark = docs.sparkSession
     texts = docs.select(whole_text(text).alias("text"))
-    words = [r["word"] for r in count_words(texts).orderBy(F.desc("n"), "word").limit(SIZE - OTHER - 1).collect()]
+    counts = count_words(texts).persist(StorageLevel.DISK_ONLY)
+    words = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(SIZE - OTHER - 1).collect()]
+    spelling = learn_spelling(counts, words)
+    counts.unpersist()
     shared = spark.sparkContext.broadcast(WindowNetwork(words, dim=dim))
     columns = [f"w{i}" for i in range(dim)]
 
@@ -140,7 +239,7 @@ def learn_network(docs: DataFrame, text: str = "text", share: float = 0.1, batch
     mean = trained.groupBy("row").agg(*[F.avg(c).cast("float").alias(c) for c in columns]).toPandas()
     weights = shared.value.weights.copy()
     weights[mean["row"].to_numpy(np.int64)] = mean[columns].to_numpy(np.float32)
-    return WindowNetwork(words, weights)
+    return WindowNetwork(words, weights, spelling=spelling)
 
 
 def pseudo_likelihood(spark: SparkSession, text: Column, network: WindowNetwork) -> Column:
@@ -151,11 +250,11 @@ def pseudo_likelihood(spark: SparkSession, text: Column, network: WindowNetwork)
     def score(texts: pd.Series) -> pd.DataFrame:
         network, results = shared.value, []
         for begin in range(0, len(texts), 64):
-            encoded = [network.encode(t) for t in texts.iloc[begin : begin + 64]]
+            encoded, spelt = zip(*map(network.encode_and_spell, texts.iloc[begin : begin + 64]))
             words, rows = network.contexts(encoded)
-            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([network.log_probabilities(words[i : i + 65536], rows[i : i + 65536]) for i in range(0, len(words), 65536)] or [np.empty(0)]), dtype=np.float64)])
+            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([network.log_probabilities(words[i : i + 4096], rows[i : i + 4096]) for i in range(0, len(words), 4096)] or [np.empty(0)]), dtype=np.float64)])
             ends = np.cumsum([0] + [len(e) for e in encoded])
-            results += [(len(e), sums[b] - sums[a]) for e, a, b in zip(encoded, ends, ends[1:])]
+            results += [(len(e), sums[b] - sums[a] + s) for e, s, a, b in zip(encoded, spelt, ends, ends[1:])]
         return pd.DataFrame(results, columns=["n_words", "log_likelihood"])
 
     scored = score(F.coalesce(text, F.lit("")))
