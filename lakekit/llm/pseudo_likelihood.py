@@ -208,7 +208,7 @@ def learn_spelling(counts: DataFrame, common: list[str], at_most: int = 200_000)
     return Spelling({r["run"]: r["n"] for r in runs.orderBy(F.desc("n"), F.length("run"), "run").limit(at_most).collect()})
 
 
-def learn_network(docs: DataFrame, text: str = "text", share: float = 0.1, batch: int = 2048, dim: int = 16) -> WindowNetwork:
+def learn_network(docs: DataFrame, text: str = "text", share: float = 1.0, batch: int = 2048, dim: int = 16) -> WindowNetwork:
     """Count the words of all texts, then train on ``share`` of the texts of every partition and average the copies."""
     spark = docs.sparkSession
     texts = docs.select(whole_text(text).alias("text"))
