@@ -1,8 +1,9 @@
 """SentencePiece BPE encoding with seeded merge-dropout, and its exact decoding.
 
-The agenda holds every adjacent pair that forms a piece, best score first. With dropout, a keyed hash of
-the candidate decides whether it is skipped, so one seed always gives the same segmentation and other
-seeds give others. Whatever was skipped, the pieces spell the text, and decoding returns it unchanged.
+The agenda holds every adjacent pair that forms a piece, best score first. With dropout, every candidate at
+every place of every text is skipped or not by a draw of its own. The draws follow from the seed and the
+text's key, so they are the same on every run. Whatever was skipped, the pieces spell the text, and decoding
+returns it unchanged.
 """
 
 from __future__ import annotations
@@ -32,42 +33,40 @@ MIXED_PARTS = re.compile(r" *+[^ ]++| ++")
 MIXED = re.compile(r"[^\W\d_²](?:\W|[\d_²])|(?:[^\w▁]|[\d_²])[^\W\d_²]")
 
 
-class Segmentations(dict):
-    """Ids of each part under one variant as packed integers, computed once; parts over 64 characters are not kept.
+#: Draws made at once for each part: enough for parts of a third as many characters.
+DRAWS = 64
 
-    Only parts of up to ``short`` characters differ between variants: they make up most of any text,
-    while longer ones are too many to be merged anew for each variant.
-    """
 
-    short = 6
+class Segmentations(dict):
+    """For each part, its ids without dropout as packed integers, and one bit for each candidate met on the way."""
 
-    def __init__(self, codec: PieceCodec, variant: int, common: Segmentations | None = None):
+    def __init__(self, codec: PieceCodec):
         super().__init__()
-        self.codec, self.variant, self.common = codec, variant, common
+        self.codec = codec
 
-    def __missing__(self, part: str) -> bytes:
-        if self.common is not None and len(part) > self.short:
-            return self.common[part]
-        ids = array("i", self.codec.merge(part, self.variant)).tobytes()
+    def __missing__(self, part: str) -> tuple[bytes, int]:
+        ids, met = self.codec.merge(part)
+        found = ids, (1 << met) - 1
         if len(part) <= 64:
-            self[part] = ids
-        return ids
+            self[part] = found
+        return found
 
 
 class PieceCodec:
     """Encoder and decoder for a BPE model with byte fallback that keeps all white space.
 
-    ``dropout`` is the share of candidate merges to skip. Texts with different keys draw one of
-    ``variants`` ways to split the short words.
+    ``dropout`` is the share of candidate merges to skip.
     """
 
-    limit = 700_000
+    limit = 500_000
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4):
-        self.model, self.dropout, self.seed, self.variants = model, dropout, seed, variants
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
+        self.model, self.dropout, self.seed = model, dropout, seed
+        #: Ids of parts by which of the candidates were skipped.
+        self.varied: dict[tuple[str, int], bytes] = {}
 
     def __reduce__(self):
-        return PieceCodec, (self.model, self.dropout, self.seed, self.variants)
+        return PieceCodec, (self.model, self.dropout, self.seed)
 
     @cached_property
     def processor(self) -> sentencepiece.SentencePieceProcessor:
@@ -94,10 +93,12 @@ class PieceCodec:
             spelt[i] = bytes([b])
         return spelt
 
-    def merge(self, part: str, variant: int) -> list[int]:
-        """Ids of one part of a text, which holds spaces as they are."""
-        piece_of, threshold = self.pieces.get, int(self.dropout * 2**32)
-        key = (self.seed * self.variants + variant) * 0x9E3779B97F4A7C15 + 1
+    def merge(self, part: str, skip: bytes = b"") -> tuple[bytes, int]:
+        """Packed ids of one part of a text, which holds spaces as they are, and the number of candidates met.
+
+        ``skip`` has a byte for each candidate, not 0 for those to skip; there are fewer than three to a character.
+        """
+        piece_of, met = self.pieces.get, 0
         symbols = [SWAP.get(c, c) for c in part]
         n = len(symbols)
         symbols.append("")
@@ -108,10 +109,11 @@ class PieceCodec:
         agenda = [(found[0], i, pair) for i, pair in enumerate(now) if (found := piece_of(pair))]
         heapify(agenda)
         while agenda:
-            cost, i, pair = heappop(agenda)
+            _, i, pair = heappop(agenda)
             if now[i] != pair:
                 continue
-            if threshold and ((int(cost) * 0xD6E8FEB86659FD93 + i) * key >> 16 & 0xFFFFFFFF) < threshold:
+            met += 1
+            if skip and skip[met - 1]:
                 continue
             j = after[i]
             k = after[i] = after[j]
@@ -131,36 +133,59 @@ class PieceCodec:
             else:
                 ids += [self.byte_ids[b] for b in SPELT.get(symbol, symbol).encode()]
             i = after[i]
-        return ids
+        return array("i", ids).tobytes(), met
 
     @cached_property
     def parts(self) -> regex.Pattern:
         return MIXED_PARTS if any(map(MIXED.search, self.pieces)) else PARTS
 
     @cached_property
-    def known(self) -> list[Segmentations]:
-        common = Segmentations(self, 0)
-        return [common, *(Segmentations(self, v, common) for v in range(1, self.variants))]
+    def known(self) -> Segmentations:
+        return Segmentations(self)
+
+    def _drop(self, parts: list[str], key: object) -> Iterator[bytes]:
+        """Packed ids of each part, candidates skipped by draws of their own; only equal outcomes of the draws are looked up."""
+        draw = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(str(key), self.seed & 0xFFFFFFFFFFFFFFFF)))
+        threshold, known, varied = round(self.dropout * 2**16), self.known, self.varied
+
+        def skips(n: int) -> np.ndarray:
+            return np.frombuffer(draw.bytes(2 * n), "<u2") < threshold
+
+        for begin in range(0, len(parts), 4096):
+            run = parts[begin : begin + 4096]
+            drawn = skips(len(run) * DRAWS).reshape(-1, DRAWS)
+            bits = np.packbits(drawn, axis=1, bitorder="little").view("<u8").ravel().tolist()
+            for i, part in enumerate(run):
+                if 3 * len(part) > DRAWS:
+                    yield self.merge(part, skips(3 * len(part)).tobytes())[0]
+                    continue
+                ids, candidates = known[part]
+                if skipped := bits[i] & candidates:
+                    if (ids := varied.get((part, skipped))) is None:
+                        ids, met = self.merge(part, drawn[i].tobytes())
+                        if met <= candidates.bit_length():  # otherwise later draws counted too
+                            varied[part, skipped] = ids
+                yield ids
 
     def encode(self, text: str, key: object = None) -> np.ndarray:
-        """Ids of a whole text; the empty text has none. ``key`` chooses among the variants."""
+        """Ids of a whole text; the empty text has none. Texts with different ``key`` have different merges skipped."""
         if not text:
             return np.empty(0, np.int32)
-        if sum(map(len, self.known)) > self.limit:
-            for known in self.known:
-                known.clear()
-        variant = xxhash.xxh32_intdigest(str(key), self.seed & 0xFFFFFFFF) % self.variants if self.dropout else 0
-        return np.frombuffer(b"".join(map(self.known[variant].__getitem__, self.parts.findall(" " + text))), np.int32)
+        if len(self.known) + len(self.varied) > self.limit:
+            self.known.clear()
+            self.varied.clear()
+        parts = self.parts.findall(" " + text)
+        return np.frombuffer(b"".join(self._drop(parts, key) if self.dropout else [self.known[part][0] for part in parts]), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the ids were made from."""
         return b"".join(map(self.spelling.__getitem__, ids))[1:].decode(errors="replace")
 
 
-def load_codec(model_file: str, dropout: float = 0.0, seed: int = 0, variants: int = 4) -> PieceCodec:
+def load_codec(model_file: str, dropout: float = 0.0, seed: int = 0) -> PieceCodec:
     """Read a SentencePiece model file on the driver; executors get its bytes."""
     with open(model_file, "rb") as file:
-        return PieceCodec(file.read(), dropout, seed, variants)
+        return PieceCodec(file.read(), dropout, seed)
 
 
 def _runs(batches: Iterator[tuple[pd.Series, pd.Series]], size: int = 500) -> Iterator[tuple[pd.Series, pd.Series]]:
