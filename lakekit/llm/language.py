@@ -57,7 +57,7 @@ class LanguageModel:
         if (known := self.words.get(word)) is not None:
             return [known]
         for n, row_of in self.grams.items():
-            if found := [row for gram in self._cut(word[:64], n) if (row := row_of.get(gram)) is not None]:
+            if found := [row for gram in self._cut(word, n) if (row := row_of.get(gram)) is not None]:
                 return found
         return [0]
 
