@@ -8,12 +8,12 @@ only a hint: the bytes of both texts are then compared.
 
 from __future__ import annotations
 
-import pandas as pd
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from lakekit.llm.texts import text_bytes
+from lakekit.llm.texts import whole_text
 from lakekit.session import run_folder, shared_root
 from lakekit.streaming import sinks
 
@@ -25,10 +25,9 @@ STATE_STORE = {
 }
 
 
-@F.pandas_udf(BinaryType())
-def lower_ascii(texts: pd.Series) -> pd.Series:
-    """Bytes with A-Z, and nothing else, in lower case."""
-    return texts.map(bytes.lower)
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z, and nothing else, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def sha256(content: Column) -> Column:
@@ -67,7 +66,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     shared_root(spark)
     folder = run_folder(spark, "exact-copies")
     place = docs.metadataColumn("_metadata")
-    located = docs.select(F.struct(F.col(id_column).alias("id"), place["file_path"].alias("file"), place["row_index"].alias("at")).alias("row"), lower_ascii(text_bytes(text)).alias("content"))
+    located = docs.select(F.struct(F.col(id_column).alias("id"), place["file_path"].alias("file"), place["row_index"].alias("at")).alias("row"), lower_ascii(whole_text(text)).cast("binary").alias("content"))
     texts = located.select("row", "content", digest(F.col("content")).alias("digest"))
     texts.select("row", "digest").write.parquet(f"{folder}/arrivals")
     arrived = spark.read.parquet(f"{folder}/arrivals")
