@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import contamination, exact_copies, language, near_copies, pieces, pseudo_likelihood, repeats, token_counts, toxicity, urls
+from lakekit.llm import contamination, exact_copies, language, main_text, near_copies, pieces, pseudo_likelihood, repeats, token_counts, toxicity, urls
 from lakekit.llm.texts import remainder, text_bytes
 from lakekit.sources.tables import table
 
@@ -41,6 +41,13 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "pages").select("page_id", urls.judge_url(spark, F.col("url"), URL_RULES).alias("judged")).select("page_id", "judged.*")
 
 
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every crawled page and its length; an empty text where a page has none."""
+    pages = table(spark, root, "pages")
+    text = main_text.main_text(spark, F.col("html"), main_text.learn_labeller(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document with a tenth of the merges skipped, and whether they decode to the text."""
     codec = pieces.load_codec(_tokenizer("piece_bpe_32k.model", tokenizer_dir), dropout=0.1, seed=1)
