@@ -4,6 +4,7 @@ Layers, each a folder under the lake root:
   raw/         every change record's JSON text, unchanged, one folder per topic and broker partition
   staging/T    the change envelopes of table T as Parquet, every field kept, fully reloaded each run
   processing/T the current snapshot of table T (one row per key), cleaned
+  history/T    the changes behind a dimension with history, one folder per load
 and the warehouse, a relational table replaced whole on each load.
 
 Ordering of changes: by capture time ``ts_ms``, ties broken by the commit position ``source.lsn``
@@ -77,6 +78,9 @@ class LakeLayout:
     def processing(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/processing/{table}"
 
+    def history(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/history/{table}"
+
     def report(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/reports/{name}"
 

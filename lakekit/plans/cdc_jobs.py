@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from lakekit import session
 from lakekit.operators import quality
-from lakekit.plans import cdc
+from lakekit.plans import cdc, history
 from lakekit.sources import files, warehouse
 from lakekit.sources.tables import table
 
 WAREHOUSE_CONF = "spark.lakekit.warehouse"
 CUSTOMER_TABLE = "customer_dimension"
 PRODUCT_TABLE = "product_dimension"
+HISTORY_TABLE = "customer_history"
 REQUIRED_CUSTOMER_COLUMNS = ("first_name", "last_name", "email")
 
 # Jobs that return a quality report and export nothing when one of its rules fails.
@@ -167,6 +168,21 @@ def customer_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read_table(spark, url, CUSTOMER_TABLE, props, partition_column=cdc.CUSTOMERS.key_name)
 
 
+def history_of_portions(spark: SparkSession, portions: list[DataFrame]) -> DataFrame:
+    """Load portions of change records one after the other into a new history; return the warehouse table read back."""
+    session.use_utc(spark)
+    layout = cdc.LakeLayout(session.run_folder(spark, "customer-history"))
+    url, props = warehouse_target(spark, layout.root)
+    for records in portions:
+        history.load_history(spark, layout, cdc.parse_records(records, cdc.CUSTOMERS), url, props, HISTORY_TABLE)
+    return warehouse.read_table(spark, url, HISTORY_TABLE, props, partition_column="customer_id")
+
+
+def customer_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer with the period in which it was valid, from the warehouse."""
+    return history_of_portions(spark, [_records(spark, root)])
+
+
 def customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse customers per month of their latest change, read back from the warehouse."""
     return cdc.customers_by_month(customer_dimension_load(spark, root))

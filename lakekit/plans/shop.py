@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakekit.functions import numbers
-from lakekit.operators import dedupe, ranks
+from lakekit.operators import baskets, dedupe, ranks
 from lakekit.session import shared_root
 
 ENRICHED_COLUMNS = [
@@ -209,6 +209,16 @@ def customer_scores(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
+def also_bought(purchases: DataFrame, products: DataFrame, partners: int = 10) -> DataFrame:
+    """Per listed product, the ``partners`` other products that most of its buyers also bought, ranked from 1."""
+    bought = purchases.select("customer_id", "product_id").join(products.select("product_id").distinct(), "product_id", "left_semi")
+    pairs = baskets.shared_baskets(bought, "customer_id", "product_id")
+    ways = F.inline(F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("also_product_id"), F.col("shared").alias("shared_buyers")) for x, y in ("ab", "ba")]))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_buyers"), "also_product_id")
+    ranked = pairs.select(ways).withColumn("rank", F.row_number().over(best).cast("int"))
+    return ranked.where(F.col("rank") <= partners).select("product_id", "rank", "also_product_id", "shared_buyers")
+
+
 def checked_orders(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order with ``reasons``: the rules that it breaks in alphabetical order, empty for a sound order."""
     customers = shoppers.select("customer_id", F.lit(True).alias("customer_known")).distinct()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lakekit import session
 from lakekit.functions import dates, numbers, text
 from lakekit.operators import dedupe, joins, quality
-from lakekit.plans import shop
-from lakekit.sources import files
+from lakekit.plans import shop, star
+from lakekit.plans.cdc_jobs import warehouse_target
+from lakekit.sources import files, warehouse
 from lakekit.sources.tables import table
 
 # Parameters of the filter and label jobs.
@@ -224,6 +225,19 @@ def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
     return shop.one_listing_per_product(products).select(*products.columns)
 
 
+def also_bought_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others that most of its buyers also bought."""
+    return shop.also_bought(*_tables(spark, root, "purchases", "products"))
+
+
+def sales_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the sales fact table and its three dimensions in the warehouse together; return the fact table read back."""
+    tables = star.star_schema(*_tables(spark, root, "purchases", "shoppers", "products"))
+    url, props = warehouse_target(spark, session.run_folder(spark, "star-schema"))
+    warehouse.replace_tables(tables, url, props)
+    return warehouse.read_table(spark, url, "fact_sales", props, partition_column="order_id")
+
+
 def top_k(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest orders by amount, ties to the smaller order id."""
     (purchases,) = _tables(spark, root, "purchases")

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from lakekit import schemas
 from lakekit.plans import io_jobs
 from lakekit.sources import files, warehouse
@@ -103,3 +106,18 @@ def test_csv_keeps_padding_quotes_and_line_breaks(spark, scratch):
     rows = [(1, "  Ana "), (2, "two\nlines"), (3, 'a "quoted", name')]
     files.write_csv(spark.createDataFrame(rows, "id long, name string"), f"{scratch}/names")
     assert sorted(files.read_csv(spark, f"{scratch}/names", "id long, name string").collect()) == rows
+
+
+def test_a_load_that_fails_half_way_leaves_the_old_tables(spark, scratch):
+    url = warehouse.derby_url(f"{scratch}/wh")
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    old, new = spark.range(3), spark.range(5)
+    warehouse.replace_tables({"one": old, "two": old}, url, props)
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        warehouse.replace_tables({"one": new, "two": broken}, url, props)
+    with pytest.raises(Exception, match="(?i)missing"):
+        warehouse.run_transaction(spark, url, ["DROP TABLE one", "DROP TABLE missing"], props)
+    assert [warehouse.read_table(spark, url, t, props).count() for t in ("one", "two")] == [3, 3]
+    warehouse.replace_tables({"one": new, "two": new}, url, props)
+    assert [warehouse.read_table(spark, url, t, props).count() for t in ("one", "two")] == [5, 5]
