@@ -13,8 +13,9 @@ from pyspark.sql.window import Window
 
 from lakekit.functions import text
 
-# Join keys that the log lines of one order are spread over.
+# Join keys that the log lines of one heavy order are spread over, and the share of lines that makes it heavy.
 SPREAD = 16
+HEAVY_SHARE = 0.01
 
 # Patterns of the log line's fields.
 LEVEL_PATTERN = r"^\S+ \S+ (\S+)\s+order_id="
@@ -72,16 +73,46 @@ def order_log_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+def heavy_orders(lines: DataFrame, share: float = HEAVY_SHARE) -> list[int]:
+    """All orders that have more than ``share`` of the lines, and maybe some others: 1 / ``share`` at most.
+
+    Found by a frequent-items sketch, so that no task counts all orders.
+    """
+    return lines.freqItems(["order_id"], share).first()[0] or []
+
+
 def events_with_order(parsed: DataFrame, orders: DataFrame, level: str, attribute: str) -> DataFrame:
     """Lines of one level (exact match) joined to their order; lines of unknown orders vanish.
 
-    ``orders`` must hold one row per order id. One order may flood the log, so the lines of each order
-    are spread over ``SPREAD`` join keys by a hash of the line, which a retried task repeats.
+    ``orders`` must hold one row per order id. One order may flood the log, so the lines of heavy orders are
+    spread over ``SPREAD`` join keys by a hash of the line, which a retried task repeats. Only these few
+    orders are copied to match.
+    """
+    lines = parsed.where((F.col("level") == level) & F.col("order_id").isNotNull())
+    heavy = F.col("order_id").isin(heavy_orders(lines.select("order_id")))
+    part = F.when(heavy, F.pmod(F.xxhash64(*parsed.columns), F.lit(SPREAD)).cast("int")).otherwise(0)
+    parts = F.when(heavy, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    spread = orders.select("order_id", attribute, F.explode(parts).alias("part"))
+    return lines.select("order_id", "event", part.alias("part")).join(spread, ["order_id", "part"], "inner").drop("part")
+
+
+def status_marks(parsed: DataFrame) -> DataFrame:
+    """What each sound line says of its order: the ``latest`` time and event, and the time ``first_seen_at``.
+
+    Lines cut short or malformed say nothing.
     """
-    part = F.pmod(F.xxhash64(*parsed.columns), F.lit(SPREAD)).alias("part")
-    lines = parsed.where((F.col("level") == level) & F.col("order_id").isNotNull()).select("order_id", "event", part)
-    spread = orders.select("order_id", attribute, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))).alias("part"))
-    return lines.join(spread, ["order_id", "part"], "inner").drop("part")
+    sound = parsed.dropna(subset=["ts", "level", "order_id", "event", "message"])
+    return sound.select("order_id", F.struct("ts", "event").alias("latest"), F.col("ts").alias("first_seen_at"))
+
+
+def merge_status_marks(marks: DataFrame) -> DataFrame:
+    """One mark per order, whatever order the marks come in and however often."""
+    return marks.groupBy("order_id").agg(F.max("latest").alias("latest"), F.min("first_seen_at").alias("first_seen_at"))
+
+
+def order_status(marks: DataFrame) -> DataFrame:
+    """Each order's current status from its merged mark."""
+    return marks.select("order_id", F.col("latest.event").alias("status"), F.col("latest.ts").alias("status_at"), "first_seen_at")
 
 
 # Outcome of an order's lifecycle, by the first of these events it has (in this order of precedence).

@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Text survives a round trip: padding is kept, quotes are doubled, and a quoted field may hold line breaks.
-CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True}
+# Text survives a round trip: padding is kept and quotes are doubled.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
-    """Read CSV with a header line. An empty field is NULL. Without a schema every column stays text."""
-    reader = spark.read.options(**CSV_TEXT).option("header", header).option("mode", "PERMISSIVE")
+def _may_hold_line_breaks(schema: T.StructType | str | None) -> bool:
+    """Whether some column is text, or could be."""
+    return not isinstance(schema, T.StructType) or any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True, line_breaks: bool | None = None) -> DataFrame:
+    """Read CSV with a header line. An empty field is NULL. Without a schema every column stays text.
+
+    With ``line_breaks`` a quoted field may hold line breaks, and each file is read by one task; without, large
+    files are split over many. By default that depends on whether the schema has a text column.
+    """
+    if line_breaks is None:
+        line_breaks = _may_hold_line_breaks(schema)
+    reader = spark.read.options(**CSV_TEXT, multiLine=line_breaks).option("header", header).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakekit import session
+from lakekit.plans import logs as log_plans
 from lakekit.plans import shop
 from lakekit.sources.tables import table
 from lakekit.streaming import cdc as cdc_stream
-from lakekit.streaming import logs, sinks
-
-WINDOW_KEYS = ["window_start", "window_end", "category"]
+from lakekit.streaming import logs, results, sinks
 
 
 def _order_categories(spark: SparkSession, root: str, checkpoint: str) -> DataFrame:
@@ -58,11 +57,11 @@ def enriched_log(spark: SparkSession, log_path: str, root: str, out: str, checkp
 
 
 def category_counts(spark: SparkSession, log_path: str, root: str, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running event and error counts per product category, the complete table rewritten to ``out``
-    after every micro-batch."""
+    """Running event and error counts per product category, the complete table written to ``out`` after
+    every micro-batch (read the current one with ``results.read_version``)."""
     session.use_utc(spark)
     enriched = logs.enrich_with_lookup(_parsed(spark, log_path, max_files_per_trigger), _order_categories(spark, root, checkpoint))
-    return sinks.start_complete(logs.category_counts(enriched), out, checkpoint, available_now=available_now, interval=interval)
+    return results.start_versions(logs.category_counts(enriched), out, checkpoint, available_now=available_now, interval=interval)
 
 
 def window_counts(
@@ -72,13 +71,12 @@ def window_counts(
     out: str,
     checkpoint: str,
     time_col: str = "ts",
-    watermark: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Lines per one-minute window of ``time_col`` and category; changed windows are written per
-    micro-batch under ``out`` (read the current table with ``read_window_counts``).
+    """Lines per one-minute window of ``time_col`` and category, kept under ``out`` (read the current table
+    with ``read_window_counts``). No window is held in memory, and late lines correct the counts that are there.
 
     ``time_col="processed_at"`` stamps each line with the clock time of its micro-batch instead of
     using the line's own time.
@@ -87,13 +85,25 @@ def window_counts(
     enriched = logs.enrich_with_lookup(_parsed(spark, log_path, max_files_per_trigger), _order_categories(spark, root, checkpoint))
     if time_col == "processed_at":
         enriched = logs.stamp_arrival(enriched, "processed_at")
-    counts = logs.window_counts(enriched, time_col=time_col, watermark=watermark)
-    return sinks.start_updates(counts, out, checkpoint, available_now=available_now, interval=interval)
+    lines = logs.windowed_lines(enriched, time_col=time_col)
+    return results.start_merged(lines, logs.merge_window_counts, out, checkpoint, available_now=available_now, interval=interval)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current windowed counts written by ``window_counts``."""
-    return sinks.read_updates(spark, out, WINDOW_KEYS).select(*WINDOW_KEYS, "n")
+    return results.read_merged(spark, out, logs.merge_window_counts)
+
+
+def order_status(spark: SparkSession, log_path: str, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Every order's latest event by the lines' own times, kept under ``out`` (read with ``read_order_status``)."""
+    session.use_utc(spark)
+    seen = log_plans.status_marks(_parsed(spark, log_path, max_files_per_trigger))
+    return results.start_merged(seen, log_plans.merge_status_marks, out, checkpoint, available_now=available_now, interval=interval)
+
+
+def read_order_status(spark: SparkSession, out: str) -> DataFrame:
+    """The current status of every order, as written by ``order_status``."""
+    return log_plans.order_status(results.read_merged(spark, out, log_plans.merge_status_marks))
 
 
 def change_records(records: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:

@@ -42,15 +42,17 @@ def parsed_log_stream(lines: DataFrame) -> DataFrame:
 
 
 def freeze_lookup(spark: SparkSession, lookup: DataFrame, folder: str) -> DataFrame:
-    """Write the static side once as Parquet in a new folder under ``folder`` and return it read back.
+    """Write the static side once, as a table in a new folder under ``folder``, and return it read back.
 
     A stream-static join re-evaluates its static side for every micro-batch; freezing it turns that
-    into a plain scan instead of re-running the deduplication and joins that built it. Every start of a
-    stream freezes it anew, so a restart knows the orders created meanwhile.
+    into a plain scan instead of re-running the deduplication and joins that built it. The table is bucketed
+    and sorted by ``order_id``, so that only the new lines move to join it. Every start of a stream freezes
+    it anew, so a restart knows the orders created meanwhile.
     """
-    path = f"{folder}/{uuid.uuid4().hex[:12]}"
-    lookup.write.parquet(path)
-    return spark.read.parquet(path)
+    name, buckets = uuid.uuid4().hex[:12], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lookup.repartition(buckets, "order_id")
+    dealt.write.bucketBy(buckets, "order_id").sortBy("order_id").option("path", f"{folder}/{name}").saveAsTable(f"lookup_{name}")
+    return spark.table(f"lookup_{name}")
 
 
 def enrich_with_lookup(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def enrich_with_lookup(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
 
     A stream-static join holds no state: each micro-batch is joined to the lookup as it is then.
     The planner broadcasts the lookup when its estimated size is under the broadcast threshold and
-    otherwise shuffles both sides on ``order_id``.
+    otherwise shuffles the lines to the lookup's buckets.
     """
     return parsed.join(lookup, "order_id", "left")
 
@@ -71,29 +73,15 @@ def category_counts(enriched: DataFrame, by: str = "category") -> DataFrame:
     )
 
 
-def window_counts(
-    enriched: DataFrame,
-    time_col: str = "ts",
-    by: str = "category",
-    length: str = WINDOW,
-    watermark: str | None = None,
-) -> DataFrame:
-    """Lines per tumbling window of ``time_col`` and ``by``.
+def windowed_lines(enriched: DataFrame, time_col: str = "ts", by: str = "category", length: str = WINDOW) -> DataFrame:
+    """Each line as a count ``n`` of one in its tumbling window of ``time_col``; lines without a time are left out."""
+    timed = enriched.where(F.col(time_col).isNotNull()).select(F.window(time_col, length).alias("w"), by)
+    return timed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), by, F.lit(1).cast("long").alias("n"))
 
-    Without ``watermark`` no line is ever dropped as late, and the state keeps every window; with
-    one, windows older than the watermark are finalised and their state released, so the query can
-    run indefinitely (lines later than the watermark are then dropped).
-    """
-    timed = enriched.where(F.col(time_col).isNotNull())
-    if watermark:
-        timed = timed.withWatermark(time_col, watermark)
-    counts = timed.groupBy(F.window(time_col, length).alias("w"), by).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        by,
-        "n",
-    )
+
+def merge_window_counts(counts: DataFrame) -> DataFrame:
+    """Counts of the same window and group added up."""
+    return counts.groupBy([c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
 
 def stamp_arrival(df: DataFrame, name: str = "processed_at") -> DataFrame:

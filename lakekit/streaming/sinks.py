@@ -2,9 +2,10 @@
 
 * ``start_append``: stateless results appended to Parquet through the file sink, whose commit log
   makes each micro-batch land exactly once.
-* ``start_complete``: an aggregate's complete result, rewritten after every micro-batch.
 * ``start_updates``: an aggregate's changed rows of each micro-batch, written to one folder per
   batch id (rewriting a replayed batch is idempotent); ``read_updates`` keeps the newest row per key.
+
+Results that are read while the stream runs are in ``results``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakekit.operators import dedupe
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def with_trigger(writer, available_now: bool, interval: str | None):
+    """Run once over what is there, or every ``interval``, or without a pause."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -29,17 +31,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Append a stateless stream's rows to files under ``path``."""
     writer = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
-
-def start_complete(df: DataFrame, path: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Rewrite the complete aggregate result as Parquet under ``path`` after every micro-batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def start_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
@@ -49,7 +41,7 @@ def start_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def read_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

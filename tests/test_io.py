@@ -121,3 +121,15 @@ def test_a_load_that_fails_half_way_leaves_the_old_tables(spark, scratch):
     assert [warehouse.read_table(spark, url, t, props).count() for t in ("one", "two")] == [3, 3]
     warehouse.replace_tables({"one": new, "two": new}, url, props)
     assert [warehouse.read_table(spark, url, t, props).count() for t in ("one", "two")] == [5, 5]
+
+
+def test_a_large_csv_file_without_text_is_read_by_many_tasks(spark, scratch):
+    rows = spark.range(20_000).selectExpr("id", "id / 7 AS amount")
+    files.write_csv(rows.coalesce(1), f"{scratch}/orders")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        read = files.read_csv(spark, f"{scratch}/orders", rows.schema)
+        assert read.rdd.getNumPartitions() > 4
+        assert sorted(read.collect()) == rows.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

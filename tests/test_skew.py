@@ -4,7 +4,7 @@ import contextlib
 
 from pyspark.sql import functions as F
 
-from lakekit.plans import shop
+from lakekit.plans import logs, shop
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,3 +70,18 @@ def test_hot_customer_partition_is_split(spark):
     assert rows == expected
     assert sum(r.order_count for r in rows) == 30000
     assert "skew=true" in plan
+
+
+def test_only_heavy_orders_are_spread_and_copied(spark):
+    # Made-up log: order 7 has a third of all warnings.
+    lines = spark.range(9000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 10).alias("order_id"), F.lit("WARN").alias("level"), F.lit("E").alias("event"), F.col("id").alias("line")
+    )
+    orders = spark.range(9100).select(F.col("id").alias("order_id"), (F.col("id") * 2).alias("product_id"))
+    assert 7 in logs.heavy_orders(lines) and len(logs.heavy_orders(lines)) <= 100
+    with session_conf(spark, SKEW_CONF | {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        joined = logs.events_with_order(lines, orders, "WARN", "product_id")
+        rows = joined.groupBy("order_id", "product_id", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rows) == 9000 and all(r.product_id == 2 * r.order_id for r in rows)
+    hot = [r["count"] for r in rows if r.order_id == 7]
+    assert len(hot) > 6 and max(hot) < 1500
