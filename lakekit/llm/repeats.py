@@ -48,8 +48,11 @@ def unpacked(text: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(text) if text else b""
 
 
-def parse(data: bytes, length: int, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Phrases of several texts lying in ``data``: first and last start of their strings, and the trigger."""
+def parse(data: bytes, length: int, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases of several texts lying in ``data``: first and last start of their strings, trigger, and hash of its surroundings.
+
+    Different surroundings may share a hash: equal hashes only make a phrase worth comparing.
+    """
     grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), GRAM).copy().view(np.uint64).ravel()
     mixed = (grams ^ grams >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     low = np.uint64((1 << 24) - 1)
@@ -63,7 +66,11 @@ def parse(data: bytes, length: int, begins: np.ndarray, ends: np.ndarray) -> Ite
     starts = np.concatenate([np.empty(0, np.int64), *(np.arange(b, e - length + 1) for b, e in zip(begins, ends) if e - b >= length)])
     own = trigger[starts]
     cuts = np.flatnonzero((np.diff(own) != 0) | (np.diff(starts) != 1))
-    return zip(starts[np.append(0, cuts + 1)].tolist(), starts[np.append(cuts, -1)].tolist(), own[np.append(cuts, -1)].tolist()) if len(starts) else iter(())
+    first, last = np.append(0, cuts + 1)[: len(starts)], np.append(cuts, len(starts) - 1)[: len(starts)]
+    own, core = own[last], np.zeros(len(last), np.uint64)
+    for shift in range(-MARGIN, MARGIN + 1, GRAM):
+        core = (core ^ core >> np.uint64(32) ^ grams[own + shift]) * np.uint64(0x9E3779B97F4A7C15)
+    return starts[first], starts[last], own, (core ^ core >> np.uint64(29)).view(np.int64)
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -81,23 +88,35 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, by
         yield run
 
 
+def _parsed(texts: list[bytes], length: int) -> Iterator[tuple]:
+    """For each run of pieces: its bytes, its phrases, and for each phrase the number of its text and how far it was moved."""
+    for run in _pieces(texts, length):
+        ends = np.cumsum([len(piece) for _, _, piece in run])
+        begins = np.append(0, ends[:-1])
+        data = b"".join(piece for _, _, piece in run)
+        found = parse(data, length, begins, ends)
+        piece = np.searchsorted(ends, found[0], "right")
+        yield data, found, np.array([i for i, _, _ in run])[piece], (np.array([o for _, o, _ in run]) - begins)[piece]
+
+
+def find_cores(texts: DataFrame, length: int) -> DataFrame:
+    """The hash around the trigger of every phrase, and nothing else."""
+
+    def cores(batches):
+        for batch in batches:
+            for _, (_, _, _, core), _, _ in _parsed(batch["text"].tolist(), length):
+                yield pd.DataFrame({"core": core})
+
+    return texts.select("text").mapInPandas(cores, "core long")
+
+
 def find_phrases(texts: DataFrame, length: int) -> DataFrame:
     """Phrases of all texts (``file``, ``at``, ``text``): first and last start, hash around the trigger, digest of the whole."""
 
     def phrases(batches):
         for batch in batches:
             files, ats = batch["file"].to_numpy(), batch["at"].to_numpy()
-            for run in _pieces(batch["text"].tolist(), length):
-                data = b"".join(piece for _, _, piece in run)
-                ends = np.cumsum([len(piece) for _, _, piece in run])
-                begins = np.append(0, ends[:-1])
-                found = list(parse(data, length, begins, ends))
-                if not found:
-                    continue
-                first, last, trigger = np.array(found).T
-                piece = np.searchsorted(ends, first, "right")
-                text, shift = np.array([i for i, _, _ in run])[piece], (np.array([o for _, o, _ in run]) - begins)[piece]
-                core = np.array([xxhash.xxh3_64_intdigest(data[t - MARGIN : t + GRAM + MARGIN]) for t in trigger.tolist()], np.uint64).view(np.int64)
+            for data, (first, last, trigger, core), text, shift in _parsed(batch["text"].tolist(), length):
                 whole = [xxhash.xxh3_128_digest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
                 yield pd.DataFrame({"file": files[text], "at": ats[text], "first": (first + shift).astype(np.int32), "last": (last + shift).astype(np.int32), "trigger": (trigger + shift).astype(np.int32), "core": core, "whole": whole})
 
@@ -124,10 +143,10 @@ def cut_phrases(texts: DataFrame, length: int, width: int) -> DataFrame:
     return texts.mapInPandas(phrases, PHRASE)
 
 
-def settle(phrases: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
+def settle(phrases: DataFrame, every_core: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Spans of phrases that occur again as a whole, and one of each kind of phrase that may do so in part."""
     spark = phrases.sparkSession
-    cores = phrases.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    cores = every_core.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     phrases.join(cores, "core").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     candidates.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("file", "at", "first", "last", "trigger")).alias("one")).write.parquet(f"{folder}/dictionary")
@@ -154,11 +173,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     """For each text with a repeated string of ``length`` bytes: its place and the ``spans`` that such strings cover."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
     texts = docs.select(*row_place(docs), text_bytes(text).alias("text")).where(F.length("text") >= length)
-    spans, doubtful = settle(find_phrases(texts, length), length, f"{folder}/phrases")
+    spans, doubtful = settle(find_phrases(texts, length), find_cores(texts, length), length, f"{folder}/phrases")
     for width in WIDTHS:
         by_text = doubtful.groupBy("file", "at").agg(F.collect_list(F.struct("first", "last", "trigger")).alias("spans"))
         cut_phrases(texts.withColumn("text", packed("text")).join(by_text, ["file", "at"]), length, width).write.parquet(f"{folder}/cut-{width}")
-        more, doubtful = settle(spark.read.parquet(f"{folder}/cut-{width}"), length, f"{folder}/{width}")
+        cut = spark.read.parquet(f"{folder}/cut-{width}")
+        more, doubtful = settle(cut, cut, length, f"{folder}/{width}")
         spans = spans.unionByName(more)
     return spans.groupBy("file", "at").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
