@@ -8,12 +8,14 @@ or put in make a passage shorter or longer than its item, so each candidate is c
 stretch of the words in and around its window.
 
 Counting word triples of the items first leaves out windows where no passage within the distance can begin:
-each edit destroys three of an item's triples at most. That loses no match.
+each edit destroys three of an item's triples at most. That loses no match. Items of five words are found by
+their pairs of words instead, shorter ones only as they are.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
@@ -26,7 +28,14 @@ from pyspark.sql import functions as F
 
 from lakekit.llm.texts import whole_text
 
-GRAM = 3
+#: Characters of scripts that put no space between words; each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text: what white space separates, and each character of unspaced scripts."""
+    text = text.lower()
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray, anywhere: bool = False) -> list[int]:
@@ -67,6 +76,7 @@ class ItemIndex:
     at exactly that distance that some walk should find; closer ones are found more surely.
     """
 
+    #: Shorter items allow no edit.
     shortest = 5
 
     def __init__(self, items: list[tuple[int, str]], similarity: float = 0.8, recall: float = 0.95, sampled: int = 2, seed: int = 0):
@@ -77,30 +87,45 @@ class ItemIndex:
         self.codes: dict[str, int] = {}
         self.items = []
         for item, text in items:
-            words = text.lower().split()
-            if len(words) >= self.shortest:
+            if words := words_of(text):
                 self.items.append((item, np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in words], np.int64)))
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("triples", "keys")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("grams", "keys")}
+
+    def gram(self, n: int) -> int:
+        """How many words in a row mark the places of items of n words: so few that some survive all edits allowed."""
+        return 3 if n > self.shortest else min(n, 2)
 
     def edits(self, n: int) -> int:
-        """Edits allowed in an item of n words: few enough that some triple always survives."""
-        return min(math.floor(n * (1 - self.similarity) + 1e-9), (n - GRAM) // GRAM)
+        """Edits allowed in an item of n words."""
+        return min(math.floor(n * (1 - self.similarity) + 1e-9), (n - self.gram(n)) // self.gram(n)) if n >= self.shortest else 0
 
-    def _triples(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-        size = len(self.codes) + 1
-        return (a * size + b) * size + c
+    def _grams(self, words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """One number for each run of ``size`` words that begins at these places."""
+        number = words[places]
+        for i in range(1, size):
+            number = number * (len(self.codes) + 1) + words[places + i]
+        return number
 
     @cached_property
-    def triples(self) -> tuple[np.ndarray, np.ndarray]:
-        """The items' triples in order, and for each the lengths of items that have it, as bits (length modulo 64)."""
-        lengths: dict[int, int] = defaultdict(int)
+    def grams(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each size, the items' runs of words in order, and the lengths of items that have each, as bits (length modulo 64)."""
+        lengths: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
         for _, words in self.items:
-            for triple in self._triples(words[:-2], words[1:-1], words[2:]).tolist():
-                lengths[triple] |= 1 << len(words) % 64
-        order = sorted(lengths)
-        return np.array(order, np.int64), np.array([lengths[t] for t in order], np.uint64)
+            size = self.gram(len(words))
+            for number in self._grams(words, np.arange(len(words) - size + 1), size).tolist():
+                lengths[size][number] |= 1 << len(words) % 64
+        return {size: (np.array(sorted(found), np.int64), np.array([found[g] for g in sorted(found)], np.uint64)) for size, found in lengths.items()}
+
+    def _marked(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where some item's runs of so many words lie, and the lengths of items that have them."""
+        order, lengths = self.grams[size]
+        known = words > 0
+        places = np.flatnonzero(np.logical_and.reduce([known[i : len(known) - size + 1 + i] for i in range(size)]))
+        numbers = self._grams(words, places, size)
+        row = np.minimum(np.searchsorted(order, numbers), len(order) - 1)
+        return places[order[row] == numbers], lengths[row[order[row] == numbers]]
 
     def keys_of(self, windows: np.ndarray) -> np.ndarray:
         """For each row of word codes, one key per walk: the words met at the walk's sampled steps."""
@@ -130,8 +155,9 @@ class ItemIndex:
         return table
 
     def _starts(self, places: np.ndarray, n: int) -> np.ndarray:
-        """Where passages may begin that hold enough of the triples found at these places, with as many words more than n as edits allow."""
-        needed, reach = n - GRAM + 1 - GRAM * self.edits(n), n + self.edits(n) - GRAM
+        """Where passages may begin that hold enough of the runs found at these places, with as many words more than n as edits allow."""
+        gram, edits = self.gram(n), self.edits(n)
+        needed, reach = n - gram + 1 - gram * edits, n + edits - gram
         first, last = places[: max(len(places) - needed + 1, 0)], places[needed - 1 :]
         together = last - first <= reach
         spans = zip((last[together] - reach).tolist(), (first[together] + 1).tolist())
@@ -146,20 +172,16 @@ class ItemIndex:
         if not self.items:
             return []
         gap = max(self.keys)
-        split = [text.lower().split() for text in texts]
+        split = list(map(words_of, texts))
         begins = np.cumsum([0] + [len(words) + gap for words in split])
         ends = begins[:-1] + np.array([len(words) for words in split], np.int64)
         words = np.zeros(begins[-1], np.int64)
         for begin, own in zip(begins.tolist(), split):
             words[begin : begin + len(own)] = np.fromiter(map(self.codes.get, own, repeat(0)), np.int64, len(own))
-        order, lengths = self.triples
-        known = words > 0
-        places = np.flatnonzero(known[:-2] & known[1:-1] & known[2:])
-        triples = self._triples(words[places], words[places + 1], words[places + 2])
-        row = np.minimum(np.searchsorted(order, triples), len(order) - 1)
-        places, lengths = places[order[row] == triples], lengths[row[order[row] == triples]]
+        marked = {size: self._marked(words, size) for size in self.grams}
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for n, walks in self.keys.items():
+            places, lengths = marked[self.gram(n)]
             starts = self._starts(places[(lengths >> np.uint64(n % 64) & np.uint64(1)).astype(bool)], n)
             docs = np.searchsorted(begins, starts, "right") - 1
             inside = starts < ends[docs]
@@ -170,8 +192,10 @@ class ItemIndex:
             candidates = set()
             for items, keys in zip(walks, self.keys_of(windows).T.tolist()):
                 candidates.update((i, row) for row, key in enumerate(keys) if key in items for i in items[key])
-            for i, row in candidates:
+            for i, row in sorted(candidates):
                 doc, around = int(docs[row]), self.edits(n)
+                if not around and (doc, i) in best:
+                    continue
                 begin, end = max(starts[row] - around, begins[doc]), min(starts[row] + n + around, ends[doc])
                 distance, start, size = closest_stretch(self.items[i][1], words[begin:end])
                 hit = (distance, int(begin - begins[doc]) + start, size)
@@ -195,8 +219,8 @@ def _portions(texts: list[str], characters: int) -> Iterator[tuple[int, list[str
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", item_column: str = "item_id", item_text: str = "text", similarity: float = 0.8, block: int = 20_000) -> DataFrame:
     """One row per document and benchmark item found in it: ids, ``first_word``, ``n_words`` and ``edits``.
 
-    Words are what white space separates, in lower case. Items under five words and null texts match
-    nothing. The benchmark is broadcast in blocks of about ``block`` items, so its size is not limited;
+    Words are what white space separates, in lower case; in scripts without spaces each character is one.
+    Items under five words match only word for word. Null texts and items without words match nothing. The benchmark is broadcast in blocks of about ``block`` items, so its size is not limited;
     each block takes one pass over the documents.
     """
     spark = docs.sparkSession
