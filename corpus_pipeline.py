@@ -45,11 +45,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a passage of any benchmark item."""
+    """Documents without a passage of any benchmark item of five words or more; shorter ones turn up by chance."""
     file, at = row_place(docs)
     keyed = docs.select(F.struct(file, at).alias("place"), "text")
     leaks = contamination.contaminated_passages(keyed, table(spark, root, "benchmark"), id_column="place")
-    return _without(docs, leaks.select("place.*").distinct())
+    return _without(docs, leaks.where("n_words + edits >= 5").select("place.*").distinct())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
