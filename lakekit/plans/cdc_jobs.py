@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakekit import session
 from lakekit.operators import quality
-from lakekit.plans import cdc, history
+from lakekit.plans import audit, cdc, history
 from lakekit.sources import files, warehouse
 from lakekit.sources.tables import table
 
@@ -251,3 +251,13 @@ def duplicate_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
 def change_capture_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per change topic and day, how long records took from capture to the broker."""
     return cdc.capture_lag(_records(spark, root))
+
+
+def change_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that changes to customers and products set, altered or removed."""
+    return audit.audit_trail(_records(spark, root), {spec.topic: spec.name for spec in (cdc.CUSTOMERS, cdc.PRODUCTS)})
+
+
+def change_feed_loss_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition, whether changes are missing from the feed."""
+    return audit.loss_check(_records(spark, root))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakekit.functions import text
+from lakekit.functions import numbers, text
 
 # Join keys that the log lines of one heavy order are spread over, and the share of lines that makes it heavy.
 SPREAD = 16
@@ -174,6 +174,53 @@ def delivery_times_by(times: DataFrame, by: str) -> DataFrame:
     return ranked.groupBy(by).agg(F.max("deliveries").alias("deliveries"), minutes(50).alias("median_minutes"), minutes(90).alias("p90_minutes"))
 
 
+def stockouts(parsed: DataFrame, orders: DataFrame) -> DataFrame:
+    """When each product was out of stock, and the orders lost meanwhile.
+
+    A stock-out lasts from an OUT_OF_STOCK line to the product's next SHIPPED line at a later time. ``orders``
+    holds one row per order id. Lines are ordered day by day, so that a product with a third of them is
+    spread over many tasks.
+    """
+    lines = parsed.where("ts is not null and order_id is not null and event in ('OUT_OF_STOCK', 'SHIPPED')").select("order_id", "event", "ts").distinct()
+    sold = lines.join(orders.select("order_id", "product_id", "amount"), "order_id").withColumn("second", F.unix_seconds("ts")).withColumn("day", F.expr("second div 86400"))
+    shipped = F.min(F.when(F.col("event") == "SHIPPED", F.col("ts")))
+    following = Window.partitionBy("product_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    later = sold.groupBy("product_id", "day").agg(shipped.alias("first")).withColumn("later", F.min("first").over(following)).drop("first")
+    same_day = shipped.over(Window.partitionBy("product_id", "day").orderBy("second").rangeBetween(1, Window.unboundedFollowing))
+    ended = sold.withColumn("same_day", same_day).where("event = 'OUT_OF_STOCK'").join(later, ["product_id", "day"])
+    lost = ended.groupBy("product_id", F.coalesce("same_day", "later").alias("ended_at"), "order_id").agg(F.min("ts").alias("ts"), F.first("amount").alias("amount"))
+    found = lost.groupBy("product_id", "ended_at").agg(F.min("ts").alias("started_at"), F.count("*").alias("lost_orders"), numbers.money_sum("amount").alias("lost_amount"))
+    return found.select("product_id", "started_at", "ended_at", "lost_orders", "lost_amount")
+
+
+# How long after its payment an order must be shipped.
+SHIPPING_TIME = "45 minutes"
+
+
+def shipping_marks(parsed: DataFrame) -> DataFrame:
+    """Every payment and shipping line's order, ``event`` and time ``at``, and for every line the ``latest`` time under a null order."""
+    lines = parsed.where("ts is not null and order_id is not null")
+    clock = F.struct(F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("string").alias("event"), F.lit(None).cast("timestamp").alias("at"), F.col("ts").alias("latest"))
+    own = F.struct("order_id", "event", F.col("ts").alias("at"), F.col("ts").alias("latest"))
+    counts = F.col("event").isin("PAYMENT_APPROVED", "SHIPPED")
+    return lines.select(F.inline(F.when(counts, F.array(clock, own)).otherwise(F.array(clock))))
+
+
+def merge_shipping_marks(marks: DataFrame) -> DataFrame:
+    """Each mark once, and the latest time of all lines."""
+    return marks.groupBy("order_id", "event", "at").agg(F.max("latest").alias("latest"))
+
+
+def unshipped_orders(marks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payments without a shipping line in time, once that time is over by the clock of the log."""
+    now = marks.agg(F.max("latest")).first()[0]
+    due = F.col("paid_at") + F.expr(f"interval {SHIPPING_TIME}")
+    paid = marks.where("event = 'PAYMENT_APPROVED'").select("order_id", F.col("at").alias("paid_at")).where(due < F.lit(now))
+    shipped = marks.where("event = 'SHIPPED'").select(F.col("order_id").alias("of"), F.col("at").alias("shipped_at"))
+    in_time = (F.col("order_id") == F.col("of")) & (F.col("shipped_at") >= F.col("paid_at")) & (F.col("shipped_at") <= due)
+    return paid.join(shipped, in_time, "left_anti").join(orders.select("order_id", "customer_id", "amount"), "order_id", "left")
+
+
 # Length of the period each log file covers.
 LOG_PERIOD_SECONDS = 2 * 60 * 60
 

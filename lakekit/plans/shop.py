@@ -219,6 +219,45 @@ def also_bought(purchases: DataFrame, products: DataFrame, partners: int = 10) -
     return ranked.where(F.col("rank") <= partners).select("product_id", "rank", "also_product_id", "shared_buyers")
 
 
+def retention_cohorts(purchases: DataFrame) -> DataFrame:
+    """Per month of the first order, how many of its customers ordered in each later month.
+
+    A customer is reduced to the set of months with orders before anything is counted.
+    """
+    placed = purchases.where("customer_id is not null and order_date is not null")
+    customers = placed.groupBy("customer_id").agg(F.collect_set(F.trunc("order_date", "month")).alias("months"))
+    active = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(F.count("*").alias("active_customers"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month"))
+    sized = active.select("cohort_month", since.alias("months_since"), size.alias("cohort_size"), "active_customers")
+    return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def sales_forecast(purchases: DataFrame, products: DataFrame, days: int = 28, weeks: int = 8) -> DataFrame:
+    """Daily sales per category for the next ``days``, and a trial over as many days before, learned from orders before them.
+
+    A day's forecast is the category's mean on that weekday over the last ``weeks``, days without sales included.
+    """
+    listing = one_listing_per_product(products).select("product_id", "category")
+    orders = distinct_orders(purchases.where("order_date is not null")).join(listing, "product_id")
+    daily = orders.groupBy("category", F.col("order_date").alias("day")).agg(F.coalesce(numbers.money_sum("amount"), F.lit(0.0)).alias("sales"))
+    first, last = (F.lit(d).cast("date") for d in orders.agg(F.min("order_date"), F.max("order_date")).first())
+    day, start = F.col("day"), F.date_sub(last, days - 1)
+    rows = daily.select("category").distinct().select("category", F.explode(F.sequence(start, F.date_add(last, days))).alias("day"))
+    # The day itself, and the same weekday in the weeks before the trial or before today.
+    cutoff = F.when(day <= last, start).otherwise(F.date_add(last, 1))
+    weeks_ahead = F.floor(F.datediff(day, cutoff) / 7) + 1
+    past = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda week: F.date_sub(day, ((weeks_ahead + week) * 7).cast("int")))
+    looked_up = rows.select("category", "day", F.explode(F.concat(F.array(day), F.filter(past, lambda d: d >= first))).alias("then"))
+    known = daily.select(F.col("category").alias("of"), day.alias("on"), "sales")
+    sales, own = F.coalesce("sales", F.lit(0.0)), F.col("then") == day
+    return (
+        looked_up.join(known, F.expr("category <=> of and then = on"), "left")
+        .groupBy("category", "day")
+        .agg(F.coalesce(F.avg(F.when(~own, sales)), F.lit(0.0)).alias("forecast"), F.max(F.when(own & (day <= last), sales)).alias("actual"))
+    )
+
+
 def checked_orders(purchases: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order with ``reasons``: the rules that it breaks in alphabetical order, empty for a sound order."""
     customers = shoppers.select("customer_id", F.lit(True).alias("customer_known")).distinct()

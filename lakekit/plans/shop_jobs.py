@@ -230,6 +230,16 @@ def also_bought_products(spark: SparkSession, root: str) -> DataFrame:
     return shop.also_bought(*_tables(spark, root, "purchases", "products"))
 
 
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the customers who first ordered in a month order again in each later one."""
+    return shop.retention_cohorts(*_tables(spark, root, "purchases"))
+
+
+def category_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per category for the next four weeks, and a trial over the last four."""
+    return shop.sales_forecast(*_tables(spark, root, "purchases", "products"))
+
+
 def sales_star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     """Replace the sales fact table and its three dimensions in the warehouse together; return the fact table read back."""
     tables = star.star_schema(*_tables(spark, root, "purchases", "shoppers", "products"))

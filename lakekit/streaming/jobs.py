@@ -106,6 +106,19 @@ def read_order_status(spark: SparkSession, out: str) -> DataFrame:
     return log_plans.order_status(results.read_merged(spark, out, log_plans.merge_status_marks))
 
 
+def shipping_watch(spark: SparkSession, log_path: str, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Payments and shipments of all orders, kept under ``out``; ``unshipped_order_alerts`` tells at any time which are overdue."""
+    session.use_utc(spark)
+    marks = log_plans.shipping_marks(_parsed(spark, log_path, max_files_per_trigger))
+    return results.start_merged(marks, log_plans.merge_shipping_marks, out, checkpoint, available_now=available_now, interval=interval)
+
+
+def unshipped_order_alerts(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Paid orders not shipped in time, as of the last micro-batch; a shipping line that arrives late withdraws its alert."""
+    marks = results.read_merged(spark, out, log_plans.merge_shipping_marks)
+    return log_plans.unshipped_orders(marks, shop.distinct_orders(table(spark, root, "purchases")))
+
+
 def change_records(records: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Change records of the subscribed topics (tombstones and redeliveries included) appended to ``out``."""
     return sinks.start_append(records.select("topic", "partition", "offset", "value"), out, checkpoint, available_now=available_now, interval=interval)
