@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakekit import schemas
+from lakekit import schemas, session
 from lakekit.operators import quality
 from lakekit.plans import cdc, cdc_jobs
 from lakekit.sources import files, warehouse
@@ -165,6 +165,19 @@ def test_failed_gate_blocks_export_and_reports_all(spark, scratch):
     assert after == before
 
 
+def test_blocked_runs_need_no_warehouse(spark, scratch, monkeypatch):
+    product = json.dumps({"before": None, "after": {"id": 1, "name": "Lamp", "weight": 1.5}, "source": {"ts_ms": 1, "lsn": 1, "table": "products"}, "op": "c", "ts_ms": 1})
+    products = records(spark, [("c", 1, 1, 1)], "shopdb.public.products").withColumn("value", F.lit(product))
+    customers = records(spark, [("c", 7, 1, 1, "Z", None)])
+    customers.unionByName(products).write.parquet(f"{scratch}/change_feed.parquet")
+    session.shared_root(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    for job in (cdc_jobs.lake_daily_run,):
+        assert [r.rule for r in job(spark, scratch).collect() if not r.passed] == ["email_not_null"]
+    with pytest.raises(RuntimeError, match="warehouse.url"):
+        cdc_jobs.customer_dimension_load(spark, scratch)
+
+
 def test_rerun_gives_same_layers(spark, scratch):
     layout, url, props = _lake(spark, scratch, [("c", 1, 1, 1, " ann  LEE "), ("u", 1, 2, 2, "bo"), ("c", 2, 3, 3, "Cy")])
     specs = [(cdc.CUSTOMERS, "customers_dim")]
