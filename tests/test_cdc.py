@@ -172,7 +172,7 @@ def test_blocked_runs_need_no_warehouse(spark, scratch, monkeypatch):
     customers.unionByName(products).write.parquet(f"{scratch}/change_feed.parquet")
     session.shared_root(spark)
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
-    for job in (cdc_jobs.lake_daily_run,):
+    for job in (cdc_jobs.lake_daily_run, cdc_jobs.multi_table_quality_gate):
         assert [r.rule for r in job(spark, scratch).collect() if not r.passed] == ["email_not_null"]
     with pytest.raises(RuntimeError, match="warehouse.url"):
         cdc_jobs.customer_dimension_load(spark, scratch)
