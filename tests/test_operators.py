@@ -57,6 +57,16 @@ def test_order_without_log_lines_keeps_null_counts(spark):
     assert out == {1: (1, 1), 2: (None, None)}
 
 
+def test_more_orders_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(log_jobs, "ORDERS_PER_TASK", 10)
+    cat = catalogue(spark, [(10, "n", "A", 1.0, "S", T0)])
+    ords = orders(spark, [(i, 7, 10, 1, 1.0, None) for i in range(150)])
+    customers = spark.createDataFrame([(7, "Ana", "C", "R", "Consumer")], schemas.SHOPPERS)
+    lines = spark.createDataFrame([("junk",)], "value string")
+    joined = log_jobs.orders_with_log_summary(ords, customers, cat, logs.parse_order_log(lines))
+    assert joined.rdd.getNumPartitions() == 16 and joined.count() == 150
+
+
 def test_left_join_on_differently_named_keys(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "order_id bigint, x string")
     right = spark.createDataFrame([(1, 5)], "pedido bigint, n bigint")
