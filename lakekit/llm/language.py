@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.texts import WORD, WordVectors, bounded_sample, whole_text
+from lakekit.llm.texts import WORD, WordVectors, whole_text
 
 UNKNOWN = "und"
 GRAMS = (5, 4, 3, 2, 1)
@@ -93,13 +93,13 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(lang, w, n) for lang, c in counts.items() for w, n in c.items()], columns=["lang", "word", "n"])
 
 
-def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", max_docs: int = 10_000, max_words: int = 40_000) -> LanguageModel:
-    """Learn from a sample of about ``max_docs`` rows with a known language, keeping the ``max_words`` commonest words.
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_words: int = 40_000) -> LanguageModel:
+    """Learn from all rows with a known language, keeping the ``max_words`` commonest words.
 
-    Both bounds hold for any size of input, so the model fits in memory everywhere. Rows without a
+    That bound holds for any size of input, so the model fits in memory everywhere. Rows without a
     language are ignored; without any labelled row, every text gets the language `und`.
     """
-    rows = bounded_sample(labelled.where(F.col(lang).isNotNull()), id_column, max_docs)
+    rows = labelled.where(F.col(lang).isNotNull())
     words = rows.select(whole_text(text).alias("text"), F.col(lang).alias("lang")).mapInPandas(_count_words, "lang string, word string, n long")
     totals = words.groupBy("word", "lang").agg(F.sum("n").alias("n")).groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
     common = totals.orderBy(F.desc("total"), "word").limit(max_words).collect()

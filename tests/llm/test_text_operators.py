@@ -193,6 +193,18 @@ def test_toxicity_of_held_out_texts():
     assert scorer([], []).score("word") < 0.5
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    draw = random.Random(7)
+    insults = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(200)]  # made-up words, each in six texts of 18,000
+    rows = [(i, f"{prose(draw, 'en', 8)} {insults[i // 15 % 200] if i % 15 == 0 else ''}", int(i % 15 == 0)) for i in range(18_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    languages = language.LanguageModel({})
+    scorer = toxicity.TextScorer(toxicity.learn_toxicity(labelled, languages), languages)
+    assert sum(scorer.score(f"{prose(draw, 'en', 8)} {word}") >= 0.5 for word in insults) >= 196
+    assert sum(scorer.score(prose(draw, "en", 8)) >= 0.5 for _ in range(200)) <= 4
+    assert toxicity.TextScorer(toxicity.learn_toxicity(labelled.limit(0), languages), languages).score("word") < 0.5
+
+
 def test_likelihood_prefers_word_order(spark):
     draw = random.Random(6)
     verse = "the old dog sees a young cat and the young cat sees a big old dog near the door".split()
