@@ -62,9 +62,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_of(spark: SparkSession, docs: DataFrame, labels: DataFrame, held_out=None):
     """The score of column ``text``, learnt from the labels of documents that are not held out."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
     languages = language.learn_languages(docs)
-    network = toxicity.learn_toxicity(labelled if held_out is None else labelled.where(~held_out), languages)
+    taught = [docs, labels] if held_out is None else [docs.where(~held_out), labels.where(~held_out)]
+    network = toxicity.learn_toxicity(taught[0], languages, labels=taught[1])
     return toxicity.toxicity_score(spark, F.col("text"), network, languages)
 
 

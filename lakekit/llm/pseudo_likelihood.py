@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from lakekit.llm.texts import WORD, whole_text
+from lakekit.llm.texts import whole_text, words_of
 
 #: Positions that the network sees, relative to the word it predicts.
 AROUND = (-2, -1, 1, 2)
@@ -114,7 +114,7 @@ class WindowNetwork:
 
     def encode_and_spell(self, text: str, spell: bool = True) -> tuple[np.ndarray, float]:
         """Numbers of a text's words, and the log-probability of how those outside the vocabulary are spelt."""
-        words, numbers = WORD.findall(text.lower()), self.numbers
+        words, numbers = words_of(text), self.numbers
         encoded = np.fromiter(map(numbers.get, words, repeat(OTHER)), np.int64, len(words))
         return encoded, self.spelling.log_probability([w for w in words if w not in numbers]) if spell else 0.0
 
@@ -181,7 +181,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            found = pd.Series([w for t in batch["text"] for w in WORD.findall(t.lower())], dtype=object).value_counts()
+            found = pd.Series([w for t in batch["text"] for w in words_of(t)], dtype=object).value_counts()
             yield pd.DataFrame({"word": found.index, "n": found.to_numpy()})
 
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

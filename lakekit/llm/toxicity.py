@@ -9,30 +9,47 @@ them, and the copies are averaged, so the network keeps its size however many th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from lakekit.llm.language import LanguageModel
-from lakekit.llm.texts import WORD, WordVectors, whole_text
+from lakekit.llm.texts import WordVectors, whole_text, words_of
 
 WIDTHS = (1, 2, 3)
 PREFIXES = (4, 6, 8)
 #: Thresholds are sought among logits rounded to this fraction, which bounds how many there are.
 LOGIT_STEPS = 1000
+#: Weights travel and are averaged in blocks of this many rows.
+BLOCK = 1 << 14
 
 
-def word_buckets(word: str, buckets: int) -> list[int]:
-    """Buckets of a lower-case word and of its beginnings; bucket 0, always zero, where it has no such beginning."""
-    keys = [f"={word}", *(word[:n] if len(word) >= n else None for n in PREFIXES)]
-    return [crc32(k.encode()) % (buckets - 1) + 1 if k else 0 for k in keys]
+def word_buckets(words: Sequence[str], buckets: int) -> np.ndarray:
+    """For each lower-case word the buckets of it and of its beginnings; bucket 0, always zero, where it has no such beginning."""
+    whole, sizes = crc32(b"="), np.fromiter(map(len, words), np.int64, len(words))
+    found = np.empty((len(words), 1 + len(PREFIXES)), np.int64)
+    found[:, 0] = [crc32(w.encode(), whole) for w in words]
+    for column, n in enumerate(PREFIXES, 1):
+        found[:, column] = [crc32(w[:n].encode()) for w in words]
+    found = found % (buckets - 1) + 1
+    found[:, 1:][sizes[:, None] < PREFIXES] = 0
+    return found
+
+
+def _summed(embeddings: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The vector of each word: the sum over its buckets."""
+    first, *others = buckets.T
+    x = embeddings.take(first, axis=0)
+    for bucket in others:
+        x += embeddings.take(bucket, axis=0)
+    return x
 
 
 @dataclass
@@ -80,7 +97,7 @@ class ToxicityNetwork:
         return ToxicityNetwork(rows[: len(self.embeddings)], [f.reshape(old.shape) for f, old in zip(filters, self.filters)], output, float(rest[0]), dict(self.thresholds))
 
     def word_vectors(self, words: list[str]) -> np.ndarray:
-        return self.embeddings[[word_buckets(w, len(self.embeddings)) for w in words]].sum(axis=1)
+        return _summed(self.embeddings, word_buckets(words, len(self.embeddings)))
 
     def _filtered(self, x: np.ndarray) -> list[np.ndarray]:
         """What each filter gives at each place of a text."""
@@ -101,7 +118,7 @@ class ToxicityNetwork:
 
     def learn(self, buckets: np.ndarray, toxic: int, rate: float) -> None:
         """One gradient step on one text, given as one row of buckets for each word."""
-        x = _padded(self.embeddings[buckets].sum(axis=1))
+        x = _padded(_summed(self.embeddings, buckets))
         most, places = self.pooled(x)
         hidden = np.maximum(most, 0)
         error = 1 / (1 + np.exp(-np.clip(hidden @ self.output + self.bias, -30, 30))) - toxic
@@ -138,13 +155,17 @@ class TextScorer:
         width = len(self.languages.languages) + self.network.embeddings.shape[1]
         return WordVectors(lambda words: np.hstack([self.languages.word_scores(words), self.network.word_vectors(words)]), width)
 
-    def read(self, text: str) -> tuple[np.ndarray, str]:
-        """The network's vectors of a text's words, and the language."""
-        spoken, meant = np.split(self.vectors.of(WORD.findall(text.lower())), [len(self.languages.languages)], axis=1)
-        return meant, self.languages.likeliest(spoken)[0]
+    def read(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, str]]:
+        """The network's vectors of each text's words, and the text's language."""
+        for vectors in self.vectors.of_each(map(words_of, texts)):
+            spoken, meant = np.split(vectors, [len(self.languages.languages)], axis=1)
+            yield meant, self.languages.likeliest(spoken)[0]
+
+    def scores(self, texts: Iterable[str]) -> list[float]:
+        return [self.network.probability(*read) for read in self.read(texts)]
 
     def score(self, text: str) -> float:
-        return self.network.probability(*self.read(text))
+        return self.scores([text])[0]
 
 
 def _padded(x: np.ndarray) -> np.ndarray:
@@ -166,12 +187,12 @@ def best_threshold(logits: np.ndarray, toxic: np.ndarray, texts: np.ndarray | No
 
 
 def _bucket_rows(buckets: int) -> WordVectors:
-    return WordVectors(lambda words: np.array([word_buckets(w, buckets) for w in words]), 1 + len(PREFIXES), limit=100_000)
+    return WordVectors(lambda words: word_buckets(words, buckets), 1 + len(PREFIXES), dtype=np.int32)
 
 
 def _coded(texts: Sequence[str], known: WordVectors) -> list[np.ndarray]:
     """Each text as one row of buckets for each word."""
-    return [known.of(WORD.findall(text.lower())).astype(np.int32) for text in texts]
+    return list(known.of_each(map(words_of, texts)))
 
 
 def _count_buckets(coded: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
@@ -215,80 +236,128 @@ def train_network(texts: Sequence[str], labels: np.ndarray, languages: LanguageM
     for epoch in range(epochs):
         for i in order.permutation(np.flatnonzero(training)):
             network.learn(coded[i], int(labels[i]), 0.05 / (1 + epoch))
-    held = [(languages.best(WORD.findall(texts[i].lower()))[0], network.logit(network.embeddings[coded[i]].sum(axis=1)), 1, labels[i]) for i in np.flatnonzero(~training)]
+    held = [(languages.best(words_of(texts[i]))[0], network.logit(_summed(network.embeddings, coded[i])), 1, labels[i]) for i in np.flatnonzero(~training)]
     _set_thresholds(network, pd.DataFrame(held, columns=["language", "logit", "texts", "toxic"]))
     return network
 
 
+def _packed(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: compress(text.encode(), 1))
+
+    return pack(text)
+
+
+def _unpacked(batch: pd.DataFrame) -> list[str]:
+    return [decompress(text).decode() for text in batch["packed"]]
+
+
+def _share_out(texts: DataFrame, labels: DataFrame | None, id_column: str, text: str, toxic: str, texts_per_copy: int) -> DataFrame:
+    """Labelled texts in random parts of about ``texts_per_copy``, in an order that only the ids set.
+
+    One shuffle joins and parts them. Every run over the result reads the files of that shuffle again, so the
+    texts, packed, lie on disk once.
+    """
+    label = F.col(toxic).cast("int").alias("toxic")
+    known = (texts if labels is None else labels).where(F.col(toxic).isNotNull())
+    copies = known.count() // texts_per_copy + 1
+    key, packed = F.col(id_column).alias("id"), _packed(whole_text(text)).alias("packed")
+    if labels is None:
+        rows = known.select(key, packed, label).repartition(copies, "id")
+    else:
+        rows = texts.select(key, packed).repartition(copies, "id").join(known.select(key, label).repartition(copies, "id"), "id")
+    rows = rows.select("packed", "toxic", F.xxhash64("id").alias("place")).sortWithinPartitions("place")
+    return texts.sparkSession.createDataFrame(rows.rdd, rows.schema, verifySchema=False)
+
+
+def _in_blocks(rows: np.ndarray, weights: np.ndarray) -> pd.DataFrame:
+    """Rows of weights, by ascending number, packed into one row for each block that has any."""
+    blocks, begins = np.unique(rows // BLOCK, return_index=True)
+    parts = zip(np.split(rows.astype(np.int32), begins[1:]), np.split(weights.astype(np.float32), begins[1:])) if len(blocks) else ()
+    return pd.DataFrame([(block, at.tobytes(), part.tobytes()) for block, (at, part) in zip(blocks, parts)], columns=["block", "rows", "weights"])
+
+
+def _average_blocks(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """The mean of each row over the copies that hold it, added up as they arrive."""
+    found = defaultdict(lambda: (np.zeros((BLOCK, width)), np.zeros((BLOCK, 1))))
+    for batch in batches:
+        for block, rows, weights in batch.itertuples(index=False):
+            (total, copies), at = found[block], np.frombuffer(rows, np.int32) % BLOCK
+            total[at] += np.frombuffer(weights, np.float32).reshape(-1, width)
+            copies[at] += 1
+    for block, (total, copies) in found.items():
+        at = np.flatnonzero(copies)
+        yield _in_blocks(at + block * BLOCK, total[at] / copies[at])
+
+
 def _average_copies(rows: DataFrame, network: ToxicityNetwork, rate: float, seed: int) -> ToxicityNetwork:
     """Train a copy in every partition; each weight becomes the mean over the copies that changed it."""
     shared = rows.sparkSession.sparkContext.broadcast(network)
-    columns = [f"w{i}" for i in range(network.embeddings.shape[1])]
+    width, packed = network.embeddings.shape[1], "block long, rows binary, weights binary"
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         copy, order = shared.value.copy(), np.random.default_rng(seed)
         known = _bucket_rows(len(copy.embeddings))
         for batch in batches:
-            coded, labels = _coded(batch["text"], known), batch["toxic"].tolist()
+            coded, labels = _coded(_unpacked(batch), known), batch["toxic"].tolist()
             for i in order.permutation(len(labels)):
                 copy.learn(coded[i], labels[i], rate)
         weights = copy.weight_rows()
         changed = np.flatnonzero((weights != shared.value.weight_rows()).any(axis=1))
-        yield pd.DataFrame(weights[changed], columns=columns).assign(row=changed)
+        yield _in_blocks(changed, weights[changed])
 
-    trained = rows.select("text", "toxic").mapInPandas(train, ", ".join(f"{c} float" for c in columns) + ", row long")
-    mean = trained.groupBy("row").agg(*[F.avg(c).cast("float").alias(c) for c in columns]).toArrow()
+    trained = rows.select("packed", "toxic").mapInPandas(train, packed).repartition("block")
     weights = network.weight_rows()
-    weights[mean["row"].to_numpy()] = np.column_stack([mean[c].to_numpy() for c in columns])
+    for block in trained.mapInPandas(lambda batches: _average_blocks(batches, width), packed).collect():
+        weights[np.frombuffer(block["rows"], np.int32)] = np.frombuffer(block["weights"], np.float32).reshape(-1, width)
     shared.unpersist()
     return network.with_weights(weights)
 
 
 def learn_toxicity(
-    labelled: DataFrame, languages: LanguageModel, id_column: str = "doc_id", text: str = "text", toxic: str = "toxic",
+    texts: DataFrame, languages: LanguageModel, id_column: str = "doc_id", text: str = "text", toxic: str = "toxic",
     texts_per_copy: int = 5_000, buckets: int = 1 << 18, dim: int = 8, filters: int = 8, epochs: int = 4, seed: int = 0,
+    labels: DataFrame | None = None,
 ) -> ToxicityNetwork:
-    """Train on four fifths of all labelled rows; the others set the threshold of each language. Rows without a label are ignored.
+    """Train on four fifths of all labelled texts; the others set the threshold of each language.
 
+    The labels are a column of ``texts``, or of ``labels`` under the same ids; texts without one are ignored.
     Each copy of the network sees about ``texts_per_copy`` texts in an epoch. Without both classes among the
     labels, every score is below one half.
     """
-    spark, place = labelled.sparkSession, F.xxhash64(F.col(id_column))
-    rows = labelled.where(F.col(toxic).isNotNull()).select(whole_text(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), place.alias("place"))
-    copies = rows.count() // texts_per_copy + 1
-    rows = rows.repartition(copies, "place").sortWithinPartitions("place").persist(StorageLevel.DISK_ONLY)
+    rows = _share_out(texts, labels, id_column, text, toxic, texts_per_copy)
     training, held = rows.where(F.pmod("place", F.lit(5)) != 0), rows.where(F.pmod("place", F.lit(5)) == 0)
-    share = training.agg(F.avg("toxic")).first()[0] or 0.0
-    if not 0 < share < 1:
-        rows.unpersist()
-        return ToxicityNetwork.untaught(dim)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _bucket_rows(buckets)
         for batch in batches:
-            seen = _count_buckets(_coded(batch["text"], known), batch["toxic"].to_numpy(), buckets)
+            labels = batch["toxic"].to_numpy()
+            seen = _count_buckets(_coded(_unpacked(batch), known), labels, buckets)
+            seen[:, 0] = np.bincount(labels, minlength=2)  # no word's bucket, so it counts the texts
             met = np.flatnonzero(seen.any(axis=0))
             yield pd.DataFrame({"bucket": met, "clean": seen[0, met], "toxic": seen[1, met]})
 
-    counts = training.select("text", "toxic").mapInPandas(count, "bucket long, clean double, toxic double").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = training.select("packed", "toxic").mapInPandas(count, "bucket long, clean double, toxic double").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
     seen = np.zeros((2, buckets))
     seen[:, counts["bucket"].to_numpy()] = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
-    network = ToxicityNetwork.start(_log_odds(seen, share), dim, filters, seed)
+    if not seen[:, 0].all():
+        return ToxicityNetwork.untaught(dim)
+    network = ToxicityNetwork.start(_log_odds(seen, seen[1, 0] / seen[:, 0].sum()), dim, filters, seed)
     for epoch in range(epochs):
         network = _average_copies(training, network, 0.05 / (1 + epoch), seed + epoch)
 
-    shared = spark.sparkContext.broadcast(TextScorer(network, languages))
+    shared = texts.sparkSession.sparkContext.broadcast(TextScorer(network, languages))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            read = map(shared.value.read, batch["text"])
+            read = shared.value.read(_unpacked(batch))
             judged = pd.DataFrame([(language, round(shared.value.network.logit(x) * LOGIT_STEPS)) for x, language in read], columns=["language", "step"])
             yield judged.assign(toxic=batch["toxic"].to_numpy())
 
-    judged = held.select("text", "toxic").mapInPandas(judge, "language string, step long, toxic long").groupBy("language", "step")
+    judged = held.select("packed", "toxic").mapInPandas(judge, "language string, step long, toxic long").groupBy("language", "step")
     found = judged.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).toPandas()
     _set_thresholds(network, found.assign(logit=found["step"] / LOGIT_STEPS))
-    rows.unpersist()
     return network
 
 
@@ -298,6 +367,6 @@ def toxicity_score(spark: SparkSession, text: Column, network: ToxicityNetwork,
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(map(shared.value.score, texts), dtype="float64")
+        return pd.Series(shared.value.scores(texts), dtype="float64")
 
     return score(F.coalesce(text, F.lit("")))
