@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -36,9 +36,24 @@ REACH = 4
 CHARACTERS = 0x110000
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _safe(scores: np.ndarray) -> np.ndarray:
+    """The scores, or in place scores with the same softmax, whose exponentials neither overflow nor all vanish."""
+    if len(scores) and max(scores.max(), -scores.min()) > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Each row's probabilities, in place of its scores."""
+    np.exp(_safe(scores), out=scores)
+    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
+    return scores
+
+
+def _log_softmax_at(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log-probability of one column in each row; the scores are used up."""
+    chosen = _safe(scores)[np.arange(len(scores)), at]
+    return chosen - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
 
 
 def _letter_runs(word: str) -> list[str]:
@@ -47,6 +62,18 @@ def _letter_runs(word: str) -> list[str]:
     return [marked[max(0, i - REACH) : i] for i in range(2, len(marked) + 1)]
 
 
+class SpeltWords(dict):
+    """The log-probability of each word met, spelt once and then remembered."""
+
+    def __init__(self, log: Callable[[str], float]):
+        super().__init__()
+        self.log = log
+
+    def __missing__(self, word: str) -> float:
+        self[word] = found = sum(map(self.log, _letter_runs(word)))
+        return found
+
+
 class Spelling:
     """Log-probabilities of words from counts of letter runs, shorter runs standing in for those not met (Witten-Bell)."""
 
@@ -64,10 +91,13 @@ class Spelling:
             before = run[:-1]
             shorter = math.exp(self._log(run[1:])) if before else 1 / CHARACTERS
             self.logs[run] = math.log((counts[run] + kinds[before] * shorter) / (total[before] + kinds[before]))
-        self.known: dict[str, float] = {}
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}}
+        return {"rest": self.rest, "logs": self.logs}
+
+    @cached_property
+    def known(self) -> SpeltWords:
+        return SpeltWords(self._log)
 
     def _log(self, run: str) -> float:
         left = 0.0
@@ -79,11 +109,9 @@ class Spelling:
         return left - math.log(CHARACTERS)
 
     def log_probability(self, words: list[str]) -> float:
-        """The sum over words; each is spelt once and then remembered."""
+        """The sum over words."""
         if len(self.known) > self.limit:
             self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = sum(map(self._log, _letter_runs(word)))
         return math.fsum(map(self.known.__getitem__, words))
 
 
@@ -114,9 +142,9 @@ class WindowNetwork:
 
     def encode_and_spell(self, text: str, spell: bool = True) -> tuple[np.ndarray, float]:
         """Numbers of a text's words, and the log-probability of how those outside the vocabulary are spelt."""
-        words, numbers = words_of(text), self.numbers
-        encoded = np.fromiter(map(numbers.get, words, repeat(OTHER)), np.int64, len(words))
-        return encoded, self.spelling.log_probability([w for w in words if w not in numbers]) if spell else 0.0
+        words = words_of(text)
+        encoded = np.fromiter(map(self.numbers.get, words, repeat(OTHER)), np.int64, len(words))
+        return encoded, self.spelling.log_probability(list(compress(words, (encoded == OTHER).tolist()))) if spell else 0.0
 
     def contexts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The words of all texts, and for each the rows of the context vectors around it."""
@@ -127,7 +155,10 @@ class WindowNetwork:
         return joined[at], np.stack([joined[at + j] + k * SIZE for k, j in enumerate(AROUND)], axis=1)
 
     def _hidden(self, rows: np.ndarray) -> np.ndarray:
-        hidden = np.tanh(sum(self.weights[at] for at in rows.T))
+        hidden = np.take(self.weights, rows[:, 0], axis=0)
+        for at in rows.T[1:]:
+            hidden += np.take(self.weights, at, axis=0)
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1  # stands for the bias
         return hidden
 
@@ -137,18 +168,18 @@ class WindowNetwork:
         return outputs[:CLASSES], outputs[CLASSES:].reshape(CLASSES, CLASSES, -1)
 
     def _within_classes(self, hidden: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
-        """Log-probability of each member of the class that a word is in."""
+        """Score of each member of the class that a word is in."""
         scores, members = np.empty((len(hidden), CLASSES), np.float32), self._outputs[1]
         for c, at in groups:
             np.matmul(hidden[at], members[c].T, out=scores[at])
-        return _log_softmax(scores)
+        return scores
 
     def log_probabilities(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability given its surroundings."""
         order, groups = _by_class(words)
-        words, hidden, each = words[order], self._hidden(rows[order]), np.arange(len(words))
+        words, hidden = words[order], self._hidden(rows[order])
         result = np.empty(len(words), np.float32)
-        result[order] = _log_softmax(hidden @ self._outputs[0].T)[each, words // CLASSES] + self._within_classes(hidden, groups)[each, words % CLASSES]
+        result[order] = _log_softmax_at(hidden @ self._outputs[0].T, words // CLASSES) + _log_softmax_at(self._within_classes(hidden, groups), words % CLASSES)
         return result
 
     def learn(self, words: np.ndarray, rows: np.ndarray, squares: np.ndarray, rate: float = 0.1) -> None:
@@ -157,23 +188,24 @@ class WindowNetwork:
         words, rows, each = words[order], rows[order], np.arange(len(words))
         hidden, (classes, members) = self._hidden(rows), self._outputs
         outputs = np.zeros((CLASSES + SIZE, hidden.shape[1]), np.float32)
-        error = np.exp(_log_softmax(hidden @ classes.T))
+        error = _softmax(hidden @ classes.T)
         error[each, words // CLASSES] -= 1
         outputs[:CLASSES] = error.T @ hidden
-        back = error @ classes
-        error = np.exp(self._within_classes(hidden, groups))
+        back, inner = error @ classes, np.empty_like(hidden)
+        error = _softmax(self._within_classes(hidden, groups))
         error[each, words % CLASSES] -= 1
         for c, at in groups:
-            outputs[CLASSES * (c + 1) : CLASSES * (c + 2)] = error[at].T @ hidden[at]
-            back[at] += error[at] @ members[c]
+            np.matmul(error[at].T, hidden[at], out=outputs[CLASSES * (c + 1) : CLASSES * (c + 2)])
+            np.matmul(error[at], members[c], out=inner[at])
+        back += inner
         back *= 1 - hidden**2
         seen = rows.ravel().astype(np.uint16)
         order = np.argsort(seen, kind="stable")
         met, begins = np.unique(seen[order], return_index=True)
-        inputs = np.add.reduceat(back[order // len(AROUND)], begins, axis=0)
+        inputs = np.add.reduceat(np.take(back, order // len(AROUND), axis=0), begins, axis=0)
         for at, gradient in ((met, inputs), (slice(len(AROUND) * SIZE, None), outputs)):
-            squares[at] += gradient**2
-            self.weights[at] -= rate * gradient / np.sqrt(squares[at] + 1e-6)
+            squares[at] = past = squares[at] + gradient**2
+            self.weights[at] -= rate * gradient / np.sqrt(past + 1e-6)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -181,8 +213,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            found = pd.Series([w for t in batch["text"] for w in words_of(t)], dtype=object).value_counts()
-            yield pd.DataFrame({"word": found.index, "n": found.to_numpy()})
+            found = Counter(chain.from_iterable(map(words_of, batch["text"])))
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"word": object, "n": np.int64})
 
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -196,12 +228,14 @@ def learn_spelling(counts: DataFrame, common: list[str], at_most: int = 200_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = Counter()
+            longest, runs = Counter(), Counter()
             for word, n in zip(batch["word"], batch["n"].tolist()):
                 n = 1 if word in shared.value else n
                 for run in _letter_runs(word):
-                    for i in range(len(run)):
-                        runs[run[i:]] += n
+                    longest[run] += n
+            for run, n in longest.items():
+                for i in range(len(run)):
+                    runs[run[i:]] += n
             yield pd.DataFrame({"run": list(runs), "n": list(runs.values())}).astype({"run": object, "n": np.int64})
 
     runs = counts.mapInPandas(count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))

@@ -253,3 +253,12 @@ def test_url_rules_and_vocabulary(spark):
     pages = spark.createDataFrame([(u,) for u in cases], "url string")
     for row in pages.select("url", urls.judge_url(spark, F.col("url"), rules).alias("j")).collect():
         assert tuple(row.j) == cases[row.url]
+
+
+@pytest.mark.parametrize("scale", [1, 30, 3000])
+def test_likelihood_sums_to_one_however_large_the_weights(scale):
+    network = pseudo_likelihood.WindowNetwork([])
+    network.weights *= scale
+    words = np.arange(pseudo_likelihood.SIZE)
+    around = np.tile(np.arange(4) * pseudo_likelihood.SIZE + 7, (len(words), 1))
+    assert np.exp(network.log_probabilities(words, around), dtype=np.float64).sum() == pytest.approx(1, abs=1e-3)
