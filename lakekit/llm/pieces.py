@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -22,6 +23,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.llm.texts import RowNumbers
+
 #: SentencePiece's sign for a space.
 SPACE = "▁"
 #: While merging, a space stands as its sign; a sign in the text itself stands as a surrogate, which no piece has, and is spelt in bytes.
@@ -35,21 +38,89 @@ MIXED = re.compile(r"[^\W\d_²](?:\W|[\d_²])|(?:[^\w▁]|[\d_²])[^\W\d_²]")
 
 #: Draws made at once for each part: enough for parts of a third as many characters.
 DRAWS = 64
-
-
-class Segmentations(dict):
-    """For each part, its ids without dropout as packed integers, and one bit for each candidate met on the way."""
-
-    def __init__(self, codec: PieceCodec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, part: str) -> tuple[bytes, int]:
-        ids, met = self.codec.merge(part)
-        found = ids, (1 << met) - 1
-        if len(part) <= 64:
-            self[part] = found
-        return found
+#: Longer parts are merged one by one, with as many draws as they need.
+SHORT = DRAWS // 3
+
+
+#: Symbol of a character that no piece has, and of what was merged into the symbol before.
+UNKNOWN, GONE = 0, 1
+#: Pairs are looked up by hashes of so many bits.
+HASH_BITS = 19
+#: Stands for the id of a symbol that is no piece.
+SPELT_ID = -1
+
+
+class PairTable:
+    """Which piece two neighbouring symbols form: symbols are the pieces, and the characters that pieces have, by numbers."""
+
+    def __init__(self, pieces: dict[str, tuple[float, int]]):
+        names = [*pieces, *sorted(set("".join(pieces)) - pieces.keys())]
+        number = {name: i for i, name in enumerate(names, GONE + 1)}
+        self.size = len(names) + GONE + 1
+        #: Id of each symbol, and its place in the order of merging, equal for equal costs.
+        self.ids = np.array([SPELT_ID, 0, *(pieces[n][1] if n in pieces else SPELT_ID for n in names)], np.int32)
+        order = np.unique([cost for cost, _ in pieces.values()], return_inverse=True)[1]
+        self.never = len(pieces)
+        self.order = np.full(self.size, self.never, np.int32)
+        self.order[GONE + 1 : GONE + 1 + len(pieces)] = order
+        #: Symbol of each character of a text.
+        self.characters = np.full(0x110000, UNKNOWN, np.int32)
+        for name in names:
+            if len(name) == 1:
+                self.characters[ord(name)] = number[name]
+        self.characters[[ord(" "), ord(SPACE)]] = number.get(SPACE, UNKNOWN), UNKNOWN
+        formed = {number[a] * self.size + number[b]: number[piece] for piece in pieces for i in range(1, len(piece)) if (a := piece[:i]) in number and (b := piece[i:]) in number}
+        self.keys = np.array(sorted(formed), np.int64)
+        self.formed = np.array([formed[k] for k in self.keys.tolist()] + [UNKNOWN], np.int32)
+        #: The row of the pair that a hash belongs to, the row after the last where there is none, and -1 where several share it.
+        self.known, places = np.append(self.keys, -1), self._places(self.keys)
+        self.rows = np.full(1 << HASH_BITS, len(self.keys), np.int32)
+        self.rows[places] = np.where(np.bincount(places, minlength=1)[places] > 1, -1, np.arange(len(self.keys))) if len(places) else ()
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).view(np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each two symbols form, or ``UNKNOWN``."""
+        keys = left.astype(np.int64) * self.size + right
+        at = self.rows.take(self._places(keys))
+        if len(shared := np.flatnonzero(at < 0)):
+            at[shared] = np.searchsorted(self.keys, keys[shared])
+        return np.where(self.known.take(at) == keys, self.formed.take(at), UNKNOWN)
+
+    def merge(self, symbols: np.ndarray, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge each row's symbols, best pair first and the leftmost of equals, and count the candidates met.
+
+        All rows take one step at a time. A last column stands for what lies beyond both ends.
+        """
+        rows, n = symbols.shape
+        width = n + 1
+        symbols = np.pad(symbols, ((0, 0), (0, 1))).ravel()
+        after = np.arange(1, rows * width + 1)
+        before = after - 2
+        before[::width] = after[::width] + n - 1
+        pairs = np.zeros(rows * width, np.int32)
+        pairs[:-1] = self.of(symbols[:-1], symbols[1:])
+        order = self.order[pairs].reshape(rows, width)
+        costs, met, live = order.ravel(), np.zeros(rows, np.int64), np.arange(rows)
+        while len(live):
+            at = order[live].argmin(axis=1) + live * width
+            found = costs[at] < self.never
+            live, at = live[found], at[found]
+            skipped = (skip[live] >> met[live].astype(np.uint64) & np.uint64(1)).astype(bool)
+            met[live] += 1
+            costs[at[skipped]] = self.never
+            at = at[~skipped]
+            gone, own = after[at], pairs[at]
+            following, previous = after[gone], before[at]
+            symbols[at], symbols[gone], costs[gone] = own, GONE, self.never
+            after[at], before[following] = following, at
+            pairs[at] = joined = self.of(own, symbols[following])
+            costs[at] = self.order[joined]
+            pairs[previous] = joined = self.of(symbols[previous], own)
+            costs[previous] = self.order[joined]
+        return symbols.reshape(rows, width)[:, :n], met
 
 
 class PieceCodec:
@@ -58,12 +129,8 @@ class PieceCodec:
     ``dropout`` is the share of candidate merges to skip.
     """
 
-    limit = 500_000
-
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         self.model, self.dropout, self.seed = model, dropout, seed
-        #: Ids of parts by which of the candidates were skipped.
-        self.varied: dict[tuple[str, int], bytes] = {}
 
     def __reduce__(self):
         return PieceCodec, (self.model, self.dropout, self.seed)
@@ -140,42 +207,75 @@ class PieceCodec:
         return MIXED_PARTS if any(map(MIXED.search, self.pieces)) else PARTS
 
     @cached_property
-    def known(self) -> Segmentations:
-        return Segmentations(self)
+    def pairs(self) -> PairTable:
+        return PairTable(self.pieces)
 
-    def _drop(self, parts: list[str], key: object) -> Iterator[bytes]:
-        """Packed ids of each part, candidates skipped by draws of their own; only equal outcomes of the draws are looked up."""
+    def merge_short(self, parts: list[str], skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``merge``, for many parts of up to ``SHORT`` characters at once: all ids, how many each part has, and the candidates met.
+
+        The bits of each part's number in ``skip`` say which candidates to skip, the lowest bit the first.
+        """
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        characters = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        begins, met = np.cumsum(lengths) - lengths, np.zeros(len(parts), np.int64)
+        symbols = self.pairs.characters[characters]
+        for n in np.unique(lengths[lengths > 1]).tolist():
+            rows = np.flatnonzero(lengths == n)
+            at = begins[rows, None] + np.arange(n)
+            symbols[at], met[rows] = self.pairs.merge(symbols[at], skip[rows])
+        ids = self.pairs.ids[symbols]
+        spelt = characters[ids == SPELT_ID]
+        sizes = (symbols != GONE).astype(np.int64)
+        sizes[ids == SPELT_ID] += (spelt > 0x7F).astype(np.int64) + (spelt > 0x7FF) + (spelt > 0xFFFF)
+        ids, ends = np.repeat(ids, sizes), np.concatenate([[0], np.cumsum(sizes)])
+        ids[ids == SPELT_ID] = np.array(self.byte_ids, np.int32)[np.frombuffer(spelt.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids, ends[begins + lengths] - ends[begins], met
+
+    def _draw(self, parts: list[str], key: object) -> tuple[np.ndarray, dict[int, bytes]]:
+        """For each part of a text, bits for the candidates to skip; and by their places the packed ids of the long parts."""
         draw = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(str(key), self.seed & 0xFFFFFFFFFFFFFFFF)))
-        threshold, known, varied = round(self.dropout * 2**16), self.known, self.varied
+        threshold, bits, long = round(self.dropout * 2**16), [], {}
 
         def skips(n: int) -> np.ndarray:
             return np.frombuffer(draw.bytes(2 * n), "<u2") < threshold
 
         for begin in range(0, len(parts), 4096):
             run = parts[begin : begin + 4096]
-            drawn = skips(len(run) * DRAWS).reshape(-1, DRAWS)
-            bits = np.packbits(drawn, axis=1, bitorder="little").view("<u8").ravel().tolist()
-            for i, part in enumerate(run):
-                if 3 * len(part) > DRAWS:
-                    yield self.merge(part, skips(3 * len(part)).tobytes())[0]
-                    continue
-                ids, candidates = known[part]
-                if skipped := bits[i] & candidates:
-                    if (ids := varied.get((part, skipped))) is None:
-                        ids, met = self.merge(part, drawn[i].tobytes())
-                        if met <= candidates.bit_length():  # otherwise later draws counted too
-                            varied[part, skipped] = ids
-                yield ids
+            bits.append(np.packbits(skips(len(run) * DRAWS), bitorder="little").view("<u8"))
+            if len(max(run, key=len)) > SHORT:
+                long |= {i: self.merge(part, skips(3 * len(part)).tobytes())[0] for i, part in enumerate(run, begin) if len(part) > SHORT}
+        return np.concatenate(bits), long
+
+    def encode_all(self, texts: list[str], keys: Iterable[object]) -> list[np.ndarray]:
+        """Ids of each whole text; the empty text has none. Texts with different keys have different merges skipped."""
+        split = [self.parts.findall(" " + text) if text else [] for text in texts]
+        ends = np.cumsum([0] + list(map(len, split)))
+        numbers, skip, long = RowNumbers(), np.zeros(ends[-1], np.uint64), {}
+        kind = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
+        kinds = list(numbers)
+        if self.dropout:
+            for begin, parts, key in zip(ends.tolist(), split, keys):
+                if parts:
+                    skip[begin : begin + len(parts)], own = self._draw(parts, key)
+                    long |= {begin + i: ids for i, ids in own.items()}
+        else:
+            merged = {i: self.merge(part)[0] for i, part in enumerate(kinds) if len(part) > SHORT}
+            long = {i: merged[k] for i, k in enumerate(kind.tolist()) if k in merged} if merged else {}
+        ids, sizes, met = self.merge_short([part if len(part) <= SHORT else "" for part in kinds], np.zeros(len(kinds), np.uint64))
+        # Where none of the candidates met is skipped, the part stays as it is without dropout.
+        varied = np.flatnonzero(skip & ((np.uint64(1) << met.astype(np.uint64)) - np.uint64(1))[kind])
+        others, other_sizes, _ = self.merge_short([kinds[k] for k in kind[varied].tolist()], skip[varied])
+        kind[varied] = len(kinds) + np.arange(len(varied))
+        kind[list(long)] = len(kinds) + len(varied) + np.arange(len(long))
+        ids = np.concatenate([ids, others, np.frombuffer(b"".join(long.values()), np.int32)])
+        sizes = np.concatenate([sizes, other_sizes, np.array([len(packed) // 4 for packed in long.values()], np.int64)])
+        begins, sizes = (np.cumsum(sizes) - sizes)[kind], sizes[kind]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        return np.split(ids[np.repeat(begins - after[:-1], sizes) + np.arange(after[-1])], after[ends[1:]])[:-1]
 
     def encode(self, text: str, key: object = None) -> np.ndarray:
-        """Ids of a whole text; the empty text has none. Texts with different ``key`` have different merges skipped."""
-        if not text:
-            return np.empty(0, np.int32)
-        if len(self.known) + len(self.varied) > self.limit:
-            self.known.clear()
-            self.varied.clear()
-        parts = self.parts.findall(" " + text)
-        return np.frombuffer(b"".join(self._drop(parts, key) if self.dropout else [self.known[part][0] for part in parts]), np.int32)
+        """Ids of one whole text."""
+        return self.encode_all([text], [key])[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the ids were made from."""
@@ -188,11 +288,11 @@ def load_codec(model_file: str, dropout: float = 0.0, seed: int = 0) -> PieceCod
         return PieceCodec(file.read(), dropout, seed)
 
 
-def _runs(batches: Iterator[tuple[pd.Series, pd.Series]], size: int = 500) -> Iterator[tuple[pd.Series, pd.Series]]:
-    """Batches of texts and keys in short runs, since the ids of many texts take far more room than the texts."""
+def _runs(batches: Iterator[tuple[pd.Series, pd.Series]], characters: int = 1_000_000) -> Iterator[tuple[pd.Series, pd.Series]]:
+    """Batches of texts and keys in runs of about so many characters, since the ids of many texts take far more room than the texts."""
     for texts, keys in batches:
-        for i in range(0, len(texts), size):
-            yield texts.iloc[i : i + size], keys.iloc[i : i + size]
+        for _, run in texts.groupby(texts.str.len().cumsum() // characters):
+            yield run, keys.loc[run.index]
 
 
 def encode_text(spark: SparkSession, text: Column, key: Column, codec: PieceCodec) -> Column:
@@ -202,7 +302,7 @@ def encode_text(spark: SparkSession, text: Column, key: Column, codec: PieceCode
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in _runs(batches):
-            yield pd.Series([shared.value.encode(t, k) for t, k in zip(texts, keys)], dtype=object)
+            yield pd.Series(shared.value.encode_all(texts.tolist(), keys), dtype=object)
 
     return encode(F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit("")))
 
@@ -217,7 +317,7 @@ def encode_and_check(spark: SparkSession, text: Column, key: Column, codec: Piec
     @F.pandas_udf("pieces array<int>, lossless boolean")
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, keys in _runs(batches):
-            pieces = [shared.value.encode(t, k) for t, k in zip(texts, keys)]
+            pieces = shared.value.encode_all(texts.tolist(), keys)
             lossless = [shared.value.decode(ids.tolist()) == t for ids, t in zip(pieces, texts)]
             yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
 

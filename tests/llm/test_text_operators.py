@@ -68,6 +68,17 @@ def test_pieces_vary_at_every_place_as_in_the_library():
     assert len({tuple(repeated[i : i + 4]) for i in range(len(repeated))}) > 50
 
 
+def test_parts_merged_together_have_the_ids_of_parts_merged_alone(texts):
+    codec = pieces.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.3, 1)
+    parts = [part for text in [*filter(None, texts), " ▁ é\U0001f600"] for part in codec.parts.findall(text) if len(part) <= pieces.SHORT]
+    for share in (0.0, 0.3):
+        drawn = np.random.default_rng(0).random((len(parts), pieces.DRAWS)) < share
+        ids, sizes, met = codec.merge_short(parts, np.packbits(drawn, axis=1, bitorder="little").view("<u8").ravel())
+        alone = [codec.merge(part, skip.tobytes()) for part, skip in zip(parts, drawn)]
+        assert ids.tobytes() == b"".join(packed for packed, _ in alone)
+        assert list(zip((4 * sizes).tolist(), met.tolist())) == [(len(packed), n) for packed, n in alone]
+
+
 def test_pieces_of_a_table_decode_to_its_texts(spark, docs, texts):
     codec = pieces.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.1, 1)
     text, key = F.col("text"), F.col("doc_id")
