@@ -190,7 +190,7 @@ def _bucket_rows(buckets: int) -> WordVectors:
     return WordVectors(lambda words: word_buckets(words, buckets), 1 + len(PREFIXES), dtype=np.int32)
 
 
-def _coded(texts: Sequence[str], known: WordVectors) -> list[np.ndarray]:
+def _coded(texts: Iterable[str], known: WordVectors) -> list[np.ndarray]:
     """Each text as one row of buckets for each word."""
     return list(known.of_each(map(words_of, texts)))
 
@@ -249,8 +249,9 @@ def _packed(text: Column) -> Column:
     return pack(text)
 
 
-def _unpacked(batch: pd.DataFrame) -> list[str]:
-    return [decompress(text).decode() for text in batch["packed"]]
+def _unpacked(batch: pd.DataFrame) -> Iterator[str]:
+    """The texts one by one, so that a batch is never held unpacked."""
+    return (decompress(text).decode() for text in batch["packed"])
 
 
 def _share_out(texts: DataFrame, labels: DataFrame | None, id_column: str, text: str, toxic: str, texts_per_copy: int) -> DataFrame:

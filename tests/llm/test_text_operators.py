@@ -3,8 +3,10 @@
 import os
 import random
 from collections import Counter
+from zlib import compress
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -79,6 +81,11 @@ def test_parts_merged_together_have_the_ids_of_parts_merged_alone(texts):
         assert list(zip((4 * sizes).tolist(), met.tolist())) == [(len(packed), n) for packed, n in alone]
 
 
+def test_packed_texts_are_unpacked_one_by_one():
+    texts = toxicity._unpacked(pd.DataFrame({"packed": [compress("né".encode()), b"damaged for the test"]}))
+    assert next(iter(texts)) == "né"
+
+
 def test_pieces_of_a_table_decode_to_its_texts(spark, docs, texts):
     codec = pieces.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.1, 1)
     text, key = F.col("text"), F.col("doc_id")
