@@ -59,18 +59,18 @@ def _log_softmax_at(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _letter_runs(word: str) -> list[str]:
     """For each letter and the end of a word, the letter with those before it."""
     marked = f"<{word}>"
-    return [marked[max(0, i - REACH) : i] for i in range(2, len(marked) + 1)]
+    return [marked[:i] for i in range(2, REACH)] + [marked[i : i + REACH] for i in range(len(marked) - REACH + 1)]
 
 
-class SpeltWords(dict):
-    """The log-probability of each word met, spelt once and then remembered."""
+class Remembered(dict):
+    """The log-probability of each word or run of letters met, worked out once."""
 
     def __init__(self, log: Callable[[str], float]):
         super().__init__()
         self.log = log
 
-    def __missing__(self, word: str) -> float:
-        self[word] = found = sum(map(self.log, _letter_runs(word)))
+    def __missing__(self, letters: str) -> float:
+        self[letters] = found = self.log(letters)
         return found
 
 
@@ -96,8 +96,12 @@ class Spelling:
         return {"rest": self.rest, "logs": self.logs}
 
     @cached_property
-    def known(self) -> SpeltWords:
-        return SpeltWords(self._log)
+    def runs(self) -> Remembered:
+        return Remembered(self._log)
+
+    @cached_property
+    def known(self) -> Remembered:
+        return Remembered(lambda word: sum(map(self.runs.__getitem__, _letter_runs(word))))
 
     def _log(self, run: str) -> float:
         left = 0.0
@@ -110,8 +114,9 @@ class Spelling:
 
     def log_probability(self, words: list[str]) -> float:
         """The sum over words."""
-        if len(self.known) > self.limit:
+        if len(self.known) + len(self.runs) > self.limit:
             self.known.clear()
+            self.runs.clear()
         return math.fsum(map(self.known.__getitem__, words))
 
 
@@ -204,8 +209,14 @@ class WindowNetwork:
         met, begins = np.unique(seen[order], return_index=True)
         inputs = np.add.reduceat(np.take(back, order // len(AROUND), axis=0), begins, axis=0)
         for at, gradient in ((met, inputs), (slice(len(AROUND) * SIZE, None), outputs)):
-            squares[at] = past = squares[at] + gradient**2
-            self.weights[at] -= rate * gradient / np.sqrt(past + 1e-6)
+            past = gradient * gradient
+            past += squares[at]
+            squares[at] = past
+            past += 1e-6
+            np.sqrt(past, out=past)
+            gradient *= rate
+            gradient /= past
+            self.weights[at] -= gradient
 
 
 def count_words(texts: DataFrame) -> DataFrame:

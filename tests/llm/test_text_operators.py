@@ -81,6 +81,15 @@ def test_parts_merged_together_have_the_ids_of_parts_merged_alone(texts):
         assert list(zip((4 * sizes).tolist(), met.tolist())) == [(len(packed), n) for packed, n in alone]
 
 
+def test_runs_of_letters_are_worked_out_once(monkeypatch):
+    spelling, met = pseudo_likelihood.Spelling({"<a": 3, "<ab": 2, "ab": 2, "b": 4, "a": 5}), Counter()
+    alone = {word: sum(map(spelling._log, pseudo_likelihood._letter_runs(word))) for word in ("a", "abab", "ababab")}
+    log = spelling._log
+    monkeypatch.setattr(spelling, "_log", lambda run: met.update([run]) or log(run))
+    assert {word: spelling.log_probability([word]) for word in alone} == alone
+    assert set(met) == {"<a", "<a>", "<ab", "<aba", "abab", "baba", "bab>"} and set(met.values()) == {1}
+
+
 def test_packed_texts_are_unpacked_one_by_one():
     texts = toxicity._unpacked(pd.DataFrame({"packed": [compress("né".encode()), b"damaged for the test"]}))
     assert next(iter(texts)) == "né"
